@@ -44,24 +44,32 @@ def text_schema(fields: list[tuple[int, str, str]]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(_BAD, T.StringType())])
 
 
-def raw_field(raw: Column, declared: str) -> Column:
-    """Text of a field, the underscore spelling winning over the declared hyphenated one."""
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def raw_field_sql(declared: str) -> str:
+    """SQL for a field's text, the underscore spelling winning over the declared hyphenated one."""
     alt = output_name(declared)
     if alt != declared:
-        return F.coalesce(raw[alt], raw[declared])
-    return raw[declared]
+        return f"coalesce({_RAW}.{_q(alt)}, {_RAW}.{_q(declared)})"
+    return f"{_RAW}.{_q(declared)}"
 
 
-def convert(text: Column, ftype: str) -> Column:
-    """Text of a JSON value converted to a declared type; null when it does not convert."""
+def convert_sql(text: str, ftype: str) -> str:
+    """SQL converting the text of a JSON value to a declared type; null when it does not convert."""
     if ftype == "string":
-        return F.when(text != F.lit('"NaN"'), text)
-    t = F.trim(text)
+        return f"CASE WHEN {text} <> '\"NaN\"' THEN {text} END"
+    t = f"trim({text})"
     if ftype == "double":
-        d = t.try_cast("double")
-        return F.when(~F.isnan(d), d)
+        d = f"try_cast({t} AS DOUBLE)"
+        return f"CASE WHEN NOT isnan({d}) THEN {d} END"
     if ftype in ("int", "bigint"):
-        return t.try_cast("decimal(38,18)").try_cast(ftype)
+        return f"try_cast(try_cast({t} AS DECIMAL(38,18)) AS {ftype.upper()})"
     raise ValueError(f"unsupported field type {ftype}")
 
 
@@ -73,48 +81,54 @@ def parse_messages(df: DataFrame, fields: list[tuple[int, str, str]], value_col:
     return parsed.withColumn(CORRUPT, F.col(_RAW).isNull() | F.col(_RAW)[_BAD].isNotNull())
 
 
-def typed_columns(fields: list[tuple[int, str, str]]) -> list[Column]:
-    """One typed column per declared field (underscore names), null for corrupt payloads."""
-    raw = F.col(_RAW)
+def typed_sql(fields: list[tuple[int, str, str]]) -> list[str]:
+    """SQL of one typed column per declared field (underscore names), null for corrupt payloads."""
     out = []
     for _, name, ftype in fields:
-        value = convert(raw_field(raw, name), ftype)
-        out.append(F.when(~F.col(CORRUPT), value).cast(SPARK_TYPES[ftype]).alias(output_name(name)))
+        value = convert_sql(raw_field_sql(name), ftype)
+        out.append(f"CAST(CASE WHEN NOT {CORRUPT} THEN {value} END AS {ftype.upper()}) AS {_q(output_name(name))}")
     return out
 
 
+def typed_columns(fields: list[tuple[int, str, str]]) -> list[Column]:
+    return [F.expr(e) for e in typed_sql(fields)]
+
+
 def decode(df: DataFrame, fields: list[tuple[int, str, str]], keep: list[str] | None = None,
            value_col: str = "value") -> DataFrame:
     """Decode ``value_col`` into the declared fields.
 
     Returns ``keep`` columns (default: topic, partition, offset when present), the typed fields in
-    declared order, then ``corrupt``. Works on batch and streaming DataFrames.
+    declared order, then ``corrupt``. Works on batch and streaming DataFrames. The conversions
+    are handed to Spark as SQL text in one projection.
     """
     if keep is None:
         keep = [c for c in ("topic", "kafka_partition", "kafka_offset") if c in df.columns]
     parsed = parse_messages(df, fields, value_col)
-    return parsed.select(*keep, *typed_columns(fields), CORRUPT)
+    return parsed.selectExpr(*[_q(c) for c in keep], *typed_sql(fields), CORRUPT)
 
 
 def field_presence(df: DataFrame, fields: list[tuple[int, str, str]], value_col: str = "value") -> DataFrame:
     """Per declared field, messages where it is present and where it fails to convert.
 
     Only payloads that are one JSON object count. Present means a non-null JSON value under the
-    declared name or, for hyphenated names, the underscore spelling. One global aggregate over
-    all fields, reshaped into one row per field.
+    declared name or, for hyphenated names, the underscore spelling. The fields are unpivoted and
+    counted per field, with partial aggregation before the shuffle.
     """
     parsed = parse_messages(df, fields, value_col).where(~F.col(CORRUPT))
-    raw = F.col(_RAW)
-    aggs = []
-    for i, (_, name, ftype) in enumerate(fields):
-        text = raw_field(raw, name)
-        aggs += [F.count_if(text.isNotNull()).alias(f"p{i}"),
-                 F.count_if(text.isNotNull() & convert(text, ftype).isNull()).alias(f"f{i}")]
-    wide = parsed.agg(*aggs)
-    rows = [F.struct(F.lit(pos).cast("int").alias("field_pos"), F.lit(name).alias("field_name"),
-                     F.lit(ftype).alias("field_type"), F.col(f"p{i}").alias("present"), F.col(f"f{i}").alias("failed"))
-            for i, (pos, name, ftype) in enumerate(fields)]
-    return wide.select(F.inline(F.array(*rows)))
+    entries = []
+    for pos, name, ftype in fields:
+        text = raw_field_sql(name)
+        entries.append(f"named_struct('field_pos', {int(pos)}, 'field_name', {_str(name)}, 'field_type', {_str(ftype)}, "
+                       f"'p', {text} IS NOT NULL, 'f', {text} IS NOT NULL AND ({convert_sql(text, ftype)}) IS NULL)")
+    long = parsed.selectExpr(f"inline(array({', '.join(entries)}))")
+    counted = long.groupBy("field_pos", "field_name", "field_type").agg(
+        F.count_if("p").alias("present"), F.count_if("f").alias("failed"))
+    # Every declared field gets a row, also when no message is a valid object.
+    declared = df.sparkSession.createDataFrame(fields, "field_pos int, field_name string, field_type string")
+    return (declared.join(counted, ["field_pos", "field_name", "field_type"], "left")
+            .select("field_pos", "field_name", "field_type", F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
+                    F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
 
 
 def corrupt_reason(value_col: str = "value") -> Column:

@@ -10,9 +10,9 @@ The fitted vector is, in order:
    filled likewise and divided by their sample standard deviation after filling (no centring;
    a zero deviation gives 0).
 
-All statistics come from two distributed passes over the training rows -- one global aggregate
-for counts, means, variances and kurtosis of every numeric column, one partial-aggregated
-``groupBy`` for the category frequencies -- instead of one pass per estimator. The result is a
+All statistics come from two distributed passes over the training rows -- one per-feature
+aggregate of counts, means, variances and kurtosis over the unpivoted numeric columns, one
+partial-aggregated ``groupBy`` for the category frequencies -- instead of one pass per estimator. The result is a
 stock ``PipelineModel`` (SQLTransformer, StringIndexerModel, OneHotEncoderModel,
 VectorAssembler), so it saves and loads without custom classes and applies to batch and
 streaming DataFrames alike. Only the fitted statistics reach the driver: their size is set by the
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabscore.operators.manifest import split_by_role
-from tabscore.operators.profile import as_double, bias_corrected_kurtosis
+from tabscore.operators.profile import as_double, bias_corrected_kurtosis, unpivot
 
 FEATURES = "features"
 LABEL_INDEX = "label"
@@ -76,31 +76,24 @@ def numeric_statistics(df: DataFrame, columns: list[tuple[int, str]], lower: flo
                        upper: float = 2.0) -> DataFrame:
     """Per numeric feature: n, mean, kurtosis, standard deviation after mean filling, selection.
 
-    One aggregate over the table. Missing means null or NaN. The deviation after filling is
-    derived from the moments: filled values add nothing to the sum of squares, so
-    ``std = sqrt(var_pop * n / (rows - 1))``.
+    One pass over the table, unpivoted into (feature, value) and aggregated per feature. Missing
+    means null or NaN. The deviation after filling follows from the moments: filled values add
+    nothing to the sum of squares, so ``std = sqrt(var_pop * n / (rows - 1))``.
     """
     schema = ("manifest_pos int, feature_name string, n bigint, mean_value double, kurtosis double, "
               "std_value double, selected boolean")
     if not columns:
         return df.sparkSession.createDataFrame([], schema)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, (_, c) in enumerate(columns):
-        x = as_double(c)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}"),
-                 F.kurtosis(x).alias(f"g{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (p, c) in enumerate(columns):
-        n = F.col(f"n{i}")
-        k = bias_corrected_kurtosis(n, F.col(f"g{i}"))
-        std = F.when((F.col("rows") > 1) & (n > 0),
-                     F.sqrt(F.col(f"v{i}") * n / (F.col("rows") - 1)))
-        rows.append(F.struct(F.lit(p).cast("int").alias("manifest_pos"), F.lit(c).alias("feature_name"),
-                             n.alias("n"), F.col(f"m{i}").alias("mean_value"), k.alias("kurtosis"),
-                             std.alias("std_value"),
-                             (k.isNotNull() & ((k < lower) | (k > upper))).alias("selected")))
-    return wide.select(F.inline(F.array(*rows)))
+    long = unpivot(df, [F.struct(F.lit(p).cast("int").alias("manifest_pos"), F.lit(c).alias("feature_name"),
+                                 as_double(c).alias("x")) for p, c in columns])
+    agg = long.groupBy("manifest_pos", "feature_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("x").alias("n"), F.avg("x").alias("mean_value"),
+        F.var_pop("x").alias("v"), F.kurtosis("x").alias("g"))
+    n = F.col("n")
+    k = bias_corrected_kurtosis(n, F.col("g"))
+    std = F.when((F.col("rows") > 1) & (n > 0), F.sqrt(F.col("v") * n / (F.col("rows") - 1)))
+    return agg.select("manifest_pos", "feature_name", "n", "mean_value", k.alias("kurtosis"), std.alias("std_value"),
+                      (k.isNotNull() & ((k < lower) | (k > upper))).alias("selected"))
 
 
 def category_frequencies(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -200,6 +193,25 @@ def fit_feature_stats(df: DataFrame, manifest: list[str], lower: float = -2.0, u
         boolean_categorical=bools)
 
 
+def multi_column_indexer(spark: SparkSession, vocabularies: list[list[str]], input_cols: list[str],
+                         output_cols: list[str], handle_invalid: str = "keep") -> StringIndexerModel:
+    """One ``StringIndexerModel`` indexing several columns, each with its own label order.
+
+    The labels go to the JVM as a ragged ``String[][]`` built row by row: a rectangular array
+    would pad shorter vocabularies with nulls and change each column's K.
+    """
+    gw = spark.sparkContext._gateway
+    jstr = gw.jvm.java.lang.String
+    outer = gw.new_array(jstr, len(vocabularies), 0)
+    for i, labels in enumerate(vocabularies):
+        inner = gw.new_array(jstr, len(labels))
+        for j, v in enumerate(labels):
+            inner[j] = v
+        outer[i] = inner
+    model = StringIndexerModel._create_from_java_class("org.apache.spark.ml.feature.StringIndexerModel", outer)
+    return model.setInputCols(input_cols).setOutputCols(output_cols).setHandleInvalid(handle_invalid)
+
+
 def build_feature_pipeline(spark: SparkSession, stats: FeatureStats, input_schema: T.StructType) -> PipelineModel:
     """Assemble the fitted ``PipelineModel`` from ``stats``.
 
@@ -227,11 +239,8 @@ def build_feature_pipeline(spark: SparkSession, stats: FeatureStats, input_schem
     cats = stats.categorical
     if cats:
         inputs = [cat_input_col(c) if c in stats.boolean_categorical else c for c in cats]
-        # One indexer per column: the multi-column constructor pads shorter vocabularies of a
-        # nested label array with nulls, which would change K.
-        for c, src in zip(cats, inputs):
-            stages.append(StringIndexerModel.from_labels(stats.vocab[c], inputCol=src, outputCol=idx_col(c),
-                                                         handleInvalid="keep"))
+        stages.append(multi_column_indexer(spark, [stats.vocab[c] for c in cats], inputs,
+                                           [idx_col(c) for c in cats]))
         # The encoder reads the category counts from the indexer's column metadata, so fitting
         # it on an empty frame with that schema costs no pass over the data.
         probe = spark.createDataFrame([], input_schema)

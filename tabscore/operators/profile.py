@@ -1,7 +1,7 @@
 """Column and table profiles: class balance, tail heaviness, missing values, data quality.
 
-Every profile is one aggregation over the table (many columns at once), reshaped into rows with
-``inline`` afterwards; only the small result reaches the driver, never the data.
+Column profiles unpivot the columns with ``inline`` and aggregate per column in one pass; only
+the small result reaches the driver, never the data.
 """
 
 from __future__ import annotations
@@ -28,28 +28,29 @@ def bias_corrected_kurtosis(n: Column, g2: Column) -> Column:
                   ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
 
 
-def _stack(rows: list[Column]) -> Column:
-    return F.inline(F.array(*rows))
+def unpivot(df: DataFrame, entries: list[Column], keep: list[str] | None = None) -> DataFrame:
+    """One row per input row and entry (each entry a struct with the same fields).
+
+    ``inline`` runs inside the scan's generated code, and the per-feature aggregates that follow
+    are short, code-generated hash aggregations keyed by feature (partial aggregation leaves one
+    row per feature per task), unlike one aggregate with hundreds of buffers, whose generated
+    code outgrows the JVM method limit and falls back to slow interpretation.
+    """
+    return df.select(*(keep or []), F.inline(F.array(*entries)))
 
 
 def kurtosis_profile(df: DataFrame, columns: list[tuple[int, str]]) -> DataFrame:
     """``(manifest_pos, feature_name, n, kurtosis)`` for each ``(position, column)``.
 
-    One aggregate computes, per column, the count of values that are neither null nor NaN and
-    Spark's numerically stable population kurtosis; the bias correction is applied afterwards.
+    Per column: the count of values that are neither null nor NaN and Spark's numerically stable
+    population kurtosis, bias-corrected afterwards.
     """
     if not columns:
         return df.sparkSession.createDataFrame([], "manifest_pos int, feature_name string, n bigint, kurtosis double")
-    aggs = []
-    for i, (_, c) in enumerate(columns):
-        x = as_double(c)
-        aggs += [F.count(x).alias(f"n{i}"), F.kurtosis(x).alias(f"g{i}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(p).cast("int").alias("manifest_pos"), F.lit(c).alias("feature_name"),
-                     F.col(f"n{i}").alias("n"),
-                     bias_corrected_kurtosis(F.col(f"n{i}"), F.col(f"g{i}")).alias("kurtosis"))
-            for i, (p, c) in enumerate(columns)]
-    return wide.select(_stack(rows))
+    long = unpivot(df, [F.struct(F.lit(p).cast("int").alias("manifest_pos"), F.lit(c).alias("feature_name"),
+                                 as_double(c).alias("x")) for p, c in columns])
+    agg = long.groupBy("manifest_pos", "feature_name").agg(F.count("x").alias("n"), F.kurtosis("x").alias("g"))
+    return agg.select("manifest_pos", "feature_name", "n", bias_corrected_kurtosis(F.col("n"), F.col("g")).alias("kurtosis"))
 
 
 def heavy_tailed(profile: DataFrame, lower: float = -2.0, upper: float = 2.0) -> DataFrame:
@@ -61,19 +62,15 @@ def heavy_tailed(profile: DataFrame, lower: float = -2.0, upper: float = 2.0) ->
 def missing_value_profile(df: DataFrame, columns: list[tuple[int, str]]) -> DataFrame:
     """Nulls and NaNs per column with their share of all rows; empty strings are values."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, (_, c) in enumerate(columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"z{i}"))
-        if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            aggs.append(F.count_if(F.isnan(F.col(c))).alias(f"q{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"q{i}"))
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(p).cast("int").alias("manifest_pos"), F.lit(c).alias("feature_name"),
-                     F.col("rows"), F.col(f"z{i}").alias("nulls"), F.col(f"q{i}").alias("nans"),
-                     F.try_divide(F.col(f"z{i}") + F.col(f"q{i}"), F.col("rows")).cast("double").alias("missing_share"))
-            for i, (p, c) in enumerate(columns)]
-    return wide.select(_stack(rows))
+    entries = []
+    for p, c in columns:
+        nan = F.isnan(F.col(c)) if isinstance(types[c], (T.DoubleType, T.FloatType)) else F.lit(False)
+        entries.append(F.struct(F.lit(p).cast("int").alias("manifest_pos"), F.lit(c).alias("feature_name"),
+                                F.col(c).isNull().alias("is_null"), F.coalesce(nan, F.lit(False)).alias("is_nan")))
+    agg = unpivot(df, entries).groupBy("manifest_pos", "feature_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_null").alias("nulls"), F.count_if("is_nan").alias("nans"))
+    return agg.select("manifest_pos", "feature_name", "rows", "nulls", "nans",
+                      F.try_divide(F.col("nulls") + F.col("nans"), F.col("rows")).cast("double").alias("missing_share"))
 
 
 def keyed_label_counts(transactions: DataFrame, identity: DataFrame, key: str, label: str) -> DataFrame:

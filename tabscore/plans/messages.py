@@ -140,16 +140,14 @@ def message_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per categorical feature: messages with null, seen and unseen values (one aggregate)."""
+    """Per categorical feature: messages with null, seen and unseen values."""
     df, st = _scored_features(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("messages")]
-    for i, c in enumerate(st.categorical):
-        k = len(st.vocab[c])
+    entries = []
+    for c in st.categorical:
         v, idx = F.col(c), F.col(fe.idx_col(c))
-        aggs += [F.count_if(v.isNull()).alias(f"z{i}"), F.count_if(v.isNotNull() & (idx < k)).alias(f"s{i}"),
-                 F.count_if(v.isNotNull() & (idx >= k)).alias(f"u{i}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("feature_name"), F.col("messages"), F.col(f"z{i}").alias("nulls"),
-                     F.col(f"s{i}").alias("seen"), F.col(f"u{i}").alias("unseen"))
-            for i, c in enumerate(st.categorical)]
-    return wide.select(F.inline(F.array(*rows)))
+        entries.append(F.struct(F.lit(c).alias("feature_name"), v.isNull().alias("z"),
+                                (v.isNotNull() & (idx < len(st.vocab[c]))).alias("s")))
+    long = df.select(F.inline(F.array(*entries)))
+    return long.groupBy("feature_name").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("z").alias("nulls"), F.count_if("s").alias("seen"),
+        F.count_if(~F.col("z") & ~F.col("s")).alias("unseen"))

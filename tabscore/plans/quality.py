@@ -59,12 +59,11 @@ def manifest_projection(spark: SparkSession, data_dir: str, out_dir: str | None
     projected.write.parquet(out_dir)
     written = spark.read.parquet(out_dir)
     types = {f.name: mf.sql_type_name(f.dataType) for f in written.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(n).isNull()).alias(f"z{i}") for i, n in enumerate(names)]
-    wide = written.agg(*aggs)
-    rows = [F.struct(F.lit(i).cast("int").alias("manifest_pos"), F.lit(n).alias("feature_name"),
-                     F.lit(types[n]).alias("data_type"), F.col("rows"), F.col(f"z{i}").alias("null_rows"))
-            for i, n in enumerate(names)]
-    return wide.select(F.inline(F.array(*rows)))
+    entries = [F.struct(F.lit(i).cast("int").alias("manifest_pos"), F.lit(n).alias("feature_name"),
+                        F.lit(types[n]).alias("data_type"), F.col(n).isNull().alias("z"))
+               for i, n in enumerate(names)]
+    return (profile.unpivot(written, entries).groupBy("manifest_pos", "feature_name", "data_type")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("z").alias("null_rows")))
 
 
 def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,17 @@ def kafka_source(spark: SparkSession, servers: str, topic: str, starting_offsets
 
 
 def file_source(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
     """Stream stored messages from the Parquet files of ``folder`` (optionally only those whose
-    name matches ``file_glob``); new files are picked up as they arrive."""
+    name matches ``file_glob``); new files are picked up as they arrive.
+
+    ``spread_to`` repartitions each micro-batch round-robin, for files that are few and large
+    relative to the number of cores.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    df = reader.parquet(folder)
+    return df.repartition(spread_to) if spread_to else df

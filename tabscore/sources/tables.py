@@ -47,6 +47,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input read in fewer splits than the cluster has cores.
+
+    A single unsplittable file (one Parquet row group) is one task; before CPU-heavy per-row work
+    such as JSON decoding, a round-robin repartition puts every core to work. Inputs that already
+    have enough splits -- any large table -- are returned unchanged, with no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df._jdf.rdd().getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
@@ -60,7 +73,8 @@ def read_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MESSAGES)
+    """The stored message stream, spread over the cores when it arrives in few splits."""
+    return spread(read_table(spark, data_dir, MESSAGES))
 
 
 def read_manifest(spark: SparkSession, path: str, pos_col: str = "manifest_pos",

@@ -17,7 +17,7 @@ MESSAGE_FILES = f"{tables.MESSAGES}.parquet"
 def score_stream_to_folder(spark: SparkSession, folder: str, file_glob: str, fields, pipeline_path: str,
                            logistic_path: str, sink_dir: str, checkpoint: str) -> None:
     """Score every message file available in ``folder`` into ``sink_dir`` and stop."""
-    stream = msg_sources.file_source(spark, folder, file_glob)
+    stream = msg_sources.file_source(spark, folder, file_glob, spread_to=spark.sparkContext.defaultParallelism)
     q = ss.start_scoring(stream, fields, pipeline_path, logistic_path, ss.folder_sink(sink_dir), checkpoint,
                          available_now=True)
     ss.run_until_done(q)
