@@ -171,26 +171,68 @@ class FeatureStats:
         return out
 
 
+def feature_summary(df: DataFrame, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """Everything the pipeline is fitted from, in one pass and one shuffle.
+
+    Every row is unpivoted into one entry per feature: categorical values (and the label) as
+    text, numeric values as doubles. A single ``groupBy(kind, feature, category)`` then yields the
+    category and label frequencies (one group per value) and the numeric moments (one group per
+    feature). Partial aggregation before the shuffle leaves at most one row per group per task.
+    Result size: vocabulary sizes plus the number of numeric features, independent of rows.
+    """
+    entries = [F.struct(F.lit("label").alias("kind"), F.lit(label).alias("feature_name"),
+                        F.col(label).cast("string").alias("category"), F.lit(None).cast("double").alias("x"))]
+    entries += [F.struct(F.lit("cat").alias("kind"), F.lit(c).alias("feature_name"),
+                         F.col(c).cast("string").alias("category"), F.lit(None).cast("double").alias("x"))
+                for c in categorical]
+    entries += [F.struct(F.lit("num").alias("kind"), F.lit(c).alias("feature_name"),
+                         F.lit(None).cast("string").alias("category"), as_double(c).alias("x"))
+                for c in numeric]
+    long = unpivot(df, entries).where((F.col("kind") == "num") | F.col("category").isNotNull())
+    return long.groupBy("kind", "feature_name", "category").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("x").alias("n"), F.avg("x").alias("mean_value"),
+        F.var_pop("x").alias("v"), F.kurtosis("x").alias("g"))
+
+
+def _kurtosis(n: int, g2: float | None) -> float | None:
+    if g2 is None or n < 4 or math.isnan(g2):
+        return None
+    return ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
+
+
 def fit_feature_stats(df: DataFrame, manifest: list[str], lower: float = -2.0, upper: float = 2.0) -> FeatureStats:
-    """Compute the statistics of the feature pipeline on the labelled training rows ``df``."""
+    """Compute the statistics of the feature pipeline on the labelled training rows ``df``.
+
+    One distributed pass (``feature_summary``); the small summary is ordered on the driver:
+    categories by descending frequency then code point (Python and Spark both compare strings by
+    code point), labels by descending frequency then text.
+    """
     label, cats, nums = split_by_role(df.schema, manifest)
     bools = [c for c in cats if isinstance(df.schema[c].dataType, T.BooleanType)]
-    pos = {n: i for i, n in enumerate(manifest)}
-    num_rows = numeric_statistics(df, [(pos[c], c) for c in nums], lower, upper).collect()
-    freq_rows = (category_frequencies(df, cats).select("feature_name", "category", "category_index")
-                 .collect())
-    label_rows = label_index_map(df, label).orderBy("label_index").collect()
-    vocab: dict[str, list[str]] = {c: [] for c in cats}
-    for r in sorted(freq_rows, key=lambda r: (r.feature_name, r.category_index)):
-        vocab[r.feature_name].append(r.category)
-    by_name = {r.feature_name: r for r in num_rows}
-    return FeatureStats(
-        label=label, categorical=cats, numeric=nums, vocab=vocab,
-        means={c: by_name[c].mean_value for c in nums},
-        stds={c: by_name[c].std_value for c in nums},
-        selected=[c for c in nums if by_name[c].selected],
-        label_values=[str(r.label_value) for r in label_rows],
-        boolean_categorical=bools)
+    rows = feature_summary(df, label, cats, nums).collect()
+    counts: dict[str, list[tuple[int, str]]] = {c: [] for c in cats}
+    label_counts: list[tuple[int, str]] = []
+    num_rows = {}
+    for r in rows:
+        if r.kind == "cat":
+            counts[r.feature_name].append((-r.rows, r.category))
+        elif r.kind == "label":
+            label_counts.append((-r.rows, r.category))
+        else:
+            num_rows[r.feature_name] = r
+    vocab = {c: [v for _, v in sorted(counts[c])] for c in cats}
+    means, stds, selected = {}, {}, []
+    for c in nums:
+        r = num_rows.get(c)
+        n = r.n if r else 0
+        means[c] = r.mean_value if r else None
+        stds[c] = math.sqrt(r.v * n / (r.rows - 1)) if r and r.rows > 1 and n > 0 and r.v is not None else None
+        k = _kurtosis(n, r.g if r else None)
+        if k is not None and (k < lower or k > upper):
+            selected.append(c)
+    return FeatureStats(label=label, categorical=cats, numeric=nums, vocab=vocab, means=means, stds=stds,
+                        selected=selected, label_values=[v for _, v in sorted(label_counts)],
+                        boolean_categorical=bools)
 
 
 def multi_column_indexer(spark: SparkSession, vocabularies: list[list[str]], input_cols: list[str],
