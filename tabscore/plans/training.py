@@ -1,8 +1,10 @@
 """Training and evaluating the fraud classifiers.
 
 The labelled joined rows are split by transaction id (keyed draw) before anything is fitted.
-The training part is checkpointed to the shared folder so that the statistics passes, the
-vectorisation and the iterative model fits re-read it instead of recomputing the join. Fraud
+The training part is checkpointed to the shared folder so that the statistics pass, the
+vectorisation and the iterative model fits re-read it instead of recomputing the join; when it
+arrives in fewer partitions than there are cores it is spread first, since the iterative fits
+parallelise by partition. Fraud
 rows are oversampled to balance the classes: as row weights for the logistic model (for whole
 weights its loss and standardisation equal those of replicated rows) and as replicated rows for
 the bootstrapped forest, where the two are not equivalent.
@@ -23,6 +25,7 @@ from tabscore.operators import evaluation as ev, features as fe, models, rebalan
 from tabscore.plans import inputs
 from tabscore.plans.inputs import KEY, LABEL
 from tabscore.session import fresh_dir, reliable_checkpoint
+from tabscore.sources.tables import spread
 
 DEFAULT_SEED = 42
 DEFAULT_HOLDOUT = 0.2
@@ -69,7 +72,7 @@ def train_fraud_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
                        model_dir: str | None = None) -> TrainedModels:
     """Split, fit the feature pipeline, oversample, fit both classifiers and save them."""
     train_raw, holdout_raw = split_frame(spark, data_dir, holdout_share, seed)
-    train_raw = reliable_checkpoint(train_raw)
+    train_raw = reliable_checkpoint(spread(train_raw))
     names = inputs.manifest(spark, data_dir)
     pipeline, stats = fe.fit_feature_pipeline(train_raw, names)
     vectors = reliable_checkpoint(vectorise(pipeline, train_raw))
@@ -139,7 +142,7 @@ def undersampled_fraud_training(spark: SparkSession, data_dir: str, seed: int =
                                 holdout_share: float = DEFAULT_HOLDOUT) -> DataFrame:
     """Logistic model on all fraud rows plus a keyed random share 1/ratio of genuine rows."""
     train_raw, holdout_raw = split_frame(spark, data_dir, holdout_share, seed)
-    train_raw = reliable_checkpoint(train_raw)
+    train_raw = reliable_checkpoint(spread(train_raw))
     pipeline, stats = fe.fit_feature_pipeline(train_raw, inputs.manifest(spark, data_dir))
     genuine, fraud = class_counts(train_raw)
     if not genuine or not fraud:
@@ -158,7 +161,7 @@ def undersampled_fraud_training(spark: SparkSession, data_dir: str, seed: int =
 
 def neural_fraud_training(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                           holdout_share: float = DEFAULT_HOLDOUT, hidden: int = 10,
-                          validation_share: float = 0.1, max_iter: int = 50) -> DataFrame:
+                          validation_share: float = 0.1, max_iter: int = 25) -> DataFrame:
     """One-hidden-layer network on the unbalanced training vectors, 10% kept for validation.
 
     Spark's perceptron uses sigmoid hidden units, a softmax output and L-BFGS; the input width
@@ -182,7 +185,7 @@ def neural_fraud_training(spark: SparkSession, data_dir: str, seed: int = DEFAUL
 def _full_fit(spark: SparkSession, data_dir: str):
     """Pipeline and oversampled logistic model fitted on all labelled joined rows."""
     names = inputs.manifest(spark, data_dir)
-    frame = reliable_checkpoint(inputs.model_frame(spark, data_dir, names))
+    frame = reliable_checkpoint(spread(inputs.model_frame(spark, data_dir, names)))
     pipeline, stats = fe.fit_feature_pipeline(frame, names)
     vectors = reliable_checkpoint(vectorise(pipeline, frame))
     genuine, fraud = class_counts(vectors)
