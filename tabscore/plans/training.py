@@ -33,7 +33,7 @@ DEFAULT_HOLDOUT = 0.2
 
 @dataclass
 class TrainedModels:
-    """Fitted pipeline and classifiers with the data they were judged on."""
+    """Fitted pipeline and classifiers with the training and hold-out vectors they were evaluated on."""
 
     pipeline: PipelineModel
     stats: fe.FeatureStats
