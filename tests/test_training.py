@@ -34,3 +34,18 @@ def test_coefficients_cover_every_slot(spark, sf0001):
     width = profiles.feature_width(spark, sf0001).first().width
     assert coef.count() == width + 1
     assert coef.where("slot = -1 AND feature_name = 'intercept'").count() == 1
+
+
+def test_drift_report_covers_every_message(spark, sf0001):
+    rep = scoring.score_drift_report(spark, sf0001)
+    total = rep.agg(F.sum("messages").alias("m"), F.sum("predicted_fraud").alias("f")).first()
+    assert total.m == spark.read.parquet(f"{sf0001}/txn_messages.parquet").count()
+    scored = scoring.message_batch_scoring(spark, sf0001)
+    assert total.f == scored.where("prediction = 1.0").count()
+
+
+def test_calibration_covers_the_holdout(spark, sf0001):
+    cal = scoring.holdout_probability_calibration(spark, sf0001).collect()
+    t = training.trained_models(spark, sf0001)
+    assert sum(r.rows for r in cal) == t.holdout_vectors.count()
+    assert all(0 <= r.bucket < 10 and r.lower < r.upper for r in cal)
