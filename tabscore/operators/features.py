@@ -124,6 +124,16 @@ def mode_values(frequencies: DataFrame, columns: list[str]) -> DataFrame:
             .select("feature_name", "mode_value", F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency")))
 
 
+def impute_mode(df: DataFrame, modes: dict[str, str | None]) -> DataFrame:
+    """Fill null values of each categorical column with its mode (e.g. from ``mode_values``).
+
+    White-space-only strings are values, not missing. As a pipeline step it changes nothing
+    after indexing with ``keep`` (missing values already form their own index K); use it before
+    indexing to fold missing values into the commonest category instead.
+    """
+    return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(m).cast("string")) for c, m in modes.items()})
+
+
 def label_index_map(df: DataFrame, label: str) -> DataFrame:
     """``(label_value, rows, label_index)``: commonest label 0.0, ties by ascending text."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows")).where(F.col(label).isNotNull())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabscore.plans import scoring
-from tabscore.sources import messages as msg_sources
+from tabscore.sources import messages as msg_sources, sinks
 
 BATCH_ID = "batch_id"
 
@@ -34,7 +34,7 @@ def folder_sink(path: str) -> Callable[[DataFrame, int], None]:
 def jdbc_sink(url: str, table: str, properties: dict[str, str]) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer appending each batch, with its id, to a JDBC table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.jdbc(url, table, "append", properties)
+        sinks.jdbc_append(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), url, table, properties)
     return write
 
 

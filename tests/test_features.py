@@ -106,3 +106,9 @@ def test_message_views_agree_with_vectors(spark, sf001):
     assert all(r.nulls + r.seen + r.unseen == r.messages for r in counts.values())
     hot = messages.one_hot_encode(spark, sf001)
     assert hot.where(F.col("hot_slot") >= F.col("width")).count() == 0
+
+
+def test_impute_mode_fills_nulls_only(spark):
+    df = spark.createDataFrame([("x",), (None,), (" ",)], "c string")
+    out = [r.c for r in fe.impute_mode(df, {"c": "m"}).collect()]
+    assert out == ["x", "m", " "]
