@@ -18,7 +18,7 @@ def score_stream_to_folder(spark: SparkSession, folder: str, file_glob: str, fie
                            logistic_path: str, sink_dir: str, checkpoint: str) -> None:
     """Score every message file available in ``folder`` into ``sink_dir`` and stop."""
     stream = msg_sources.file_source(spark, folder, file_glob, spread_to=spark.sparkContext.defaultParallelism)
-    q = ss.start_scoring(stream, fields, pipeline_path, logistic_path, ss.folder_sink(sink_dir), checkpoint,
+    q = ss.start_scoring(stream, fields, pipeline_path, logistic_path, checkpoint, sink_path=sink_dir,
                          available_now=True)
     ss.run_until_done(q)
 
@@ -58,7 +58,7 @@ def stream_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare stream and batch scoring of the same messages, row by row."""
     t = training.trained_models(spark, data_dir)
     sink_dir, _ = _stream_once(spark, data_dir)
-    stream_rows = ss.read_folder_sink(spark, sink_dir).drop(ss.BATCH_ID)
+    stream_rows = ss.read_folder_sink(spark, sink_dir)
     pipeline, lr = scoring.load_models(t.pipeline_path, t.logistic_path)
     batch_rows = scoring.score_messages(pipeline, lr, inputs.messages(spark, data_dir), inputs.fields(spark, data_dir))
     cols = [c for c in batch_rows.columns if c not in POSITION]

@@ -17,8 +17,8 @@ def test_stream_appends_every_message_once(spark, sf0001):
     url = f"jdbc:derby:memory:sink{uuid.uuid4().hex[:8]};create=true"
     stream = msg_sources.file_source(spark, sf0001, "txn_messages.parquet")
     checkpoint = fresh_dir(spark, "jdbc_checkpoint")
-    q = ss.start_scoring(stream, inputs.fields(spark, sf0001), t.pipeline_path, t.logistic_path,
-                         ss.jdbc_sink(url, "SCORES", DERBY), checkpoint, available_now=True)
+    q = ss.start_scoring(stream, inputs.fields(spark, sf0001), t.pipeline_path, t.logistic_path, checkpoint,
+                         batch_sink=ss.jdbc_sink(url, "SCORES", DERBY), available_now=True)
     ss.run_until_done(q)
     sink = spark.read.jdbc(url, "SCORES", properties={**DERBY, "pushDownPredicate": "false"})
     n = inputs.messages(spark, sf0001).count()
