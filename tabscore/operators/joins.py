@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.operators.profile import row_fingerprint
+
 
 def identity_join(transactions: DataFrame, identity: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Inner equi-join keeping one key column.
@@ -43,11 +45,12 @@ def unmatched_transactions(transactions: DataFrame, identity: DataFrame, key: st
 def key_duplicates(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Keys with more than one row: the row count and the number of distinct whole rows.
 
-    Two aggregation steps instead of a per-key collection: first whole rows are counted (nulls
-    group together, strings compare exactly), then per key. Partial aggregation runs before each
-    shuffle, so even a key holding a large share of the rows never lands in one task whole.
+    Two aggregation steps instead of a per-key collection: first whole rows are counted by their
+    96-bit fingerprint (nulls agree, strings compare exactly), then per key. Partial aggregation
+    runs before each shuffle, so even a key holding a large share of the rows never lands in one
+    task whole, and the first shuffle carries a few bytes per row rather than every column.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = df.groupBy(key, *row_fingerprint(df.columns)).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy(key).agg(F.sum("_n").alias("identity_rows"),
                                         F.count(F.lit(1)).alias("distinct_versions"))
     return per_key.where(F.col("identity_rows") > 1)

@@ -73,6 +73,17 @@ def missing_value_profile(df: DataFrame, columns: list[tuple[int, str]]) -> Data
                       F.try_divide(F.col("nulls") + F.col("nans"), F.col("rows")).cast("double").alias("missing_share"))
 
 
+def row_fingerprint(columns: list[str]) -> list[Column]:
+    """A 96-bit fingerprint of whole rows (64-bit xxHash and 32-bit Murmur3 over all columns).
+
+    Grouping by key plus fingerprint counts distinct whole rows while shuffling a few bytes per
+    row; two different rows of the same key would have to agree in all 96 bits to be merged.
+    Nulls, NaN and -0.0 hash consistently, so equal rows (nulls equal) always agree.
+    """
+    cols = [F.col(c) for c in columns]
+    return [F.xxhash64(*cols).alias("_fp1"), F.hash(*cols).alias("_fp2")]
+
+
 def keyed_label_counts(transactions: DataFrame, identity: DataFrame, key: str, label: str) -> DataFrame:
     """Rows per label value in the inner join of the two tables, without building the join.
 
@@ -111,11 +122,14 @@ def training_data_validation(transactions: DataFrame, identity: DataFrame, key:
                              label: str = "is_fraud") -> DataFrame:
     """One-row quality report on the raw training inputs.
 
-    Transactions are first counted per whole row (repeats), then per key; identity rows per key.
+    Transactions are first counted per whole row (repeats) -- keyed by the row's fingerprint, so
+    the shuffle carries a few bytes per row instead of every column -- then per key; identity
+    rows per key.
     The two per-key tables share the key's hash partitioning, so their full outer join needs no
     further shuffle, and the final report is a single global aggregate over per-key counts.
     """
-    versions = transactions.groupBy(*transactions.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = transactions.groupBy(key, label, *row_fingerprint(transactions.columns)).agg(
+        F.count(F.lit(1)).alias("_n"))
     t = versions.groupBy(key).agg(
         F.sum("_n").alias("tn"), F.count(F.lit(1)).alias("tv"),
         F.sum(F.when(F.col(label).isNull(), F.col("_n")).otherwise(0)).alias("tnull"),
