@@ -151,3 +151,22 @@ def unseen_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.groupBy("feature_name").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("z").alias("nulls"), F.count_if("s").alias("seen"),
         F.count_if(~F.col("z") & ~F.col("s")).alias("unseen"))
+
+
+def stream_arrival_lag(spark: SparkSession, data_dir: str, epoch: str = "2026-01-01 00:00:00",
+                       late_after_s: int = 3600) -> DataFrame:
+    """Per topic partition: how long after the transaction time messages arrive.
+
+    The lag is arrival time minus transaction time (``txn_dt`` seconds after ``epoch``, UTC),
+    for messages whose time decodes. Quantiles are approximate (``percentile_approx``), so the
+    aggregate stays partial before the shuffle; ``late`` counts lags above ``late_after_s`` --
+    the figures needed to size a watermark for windowed monitoring of the stream.
+    """
+    dec = jd.decode(inputs.messages(spark, data_dir), inputs.fields(spark, data_dir), keep=POSITION + ["msg_ts"])
+    base = F.unix_timestamp(F.lit(epoch).cast("timestamp"))
+    lag = F.unix_micros("msg_ts") / 1e6 - (base + F.col("txn_dt"))
+    timed = dec.select("kafka_partition", lag.alias("lag_s"))
+    return timed.groupBy("kafka_partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("lag_s").alias("timed"),
+        F.percentile_approx("lag_s", 0.5).alias("median_lag_s"), F.percentile_approx("lag_s", 0.99).alias("p99_lag_s"),
+        F.max("lag_s").alias("max_lag_s"), F.count_if(F.col("lag_s") > late_after_s).alias("late"))

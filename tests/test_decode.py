@@ -161,3 +161,12 @@ def test_field_cast_failures_match_plain_python(spark, sf001):
 def test_decode_is_one_parse(spark, sf001):
     plan = messages.decoded(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_arrival_lag_covers_every_message(spark, sf001):
+    lag = messages.stream_arrival_lag(spark, sf001).collect()
+    raw = pd.read_parquet(f"{sf001}/txn_messages.parquet")
+    assert sum(r.messages for r in lag) == len(raw)
+    assert sorted(r.kafka_partition for r in lag) == sorted(raw["kafka_partition"].unique().tolist())
+    assert all(r.timed <= r.messages and r.late <= r.timed for r in lag)
+    assert all(r.median_lag_s is None or r.median_lag_s <= r.max_lag_s for r in lag)
