@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm import archives, decontamination, language_id, near_duplicates, packing, personal_data, quality, sharding, url_filter
+from tabscore.llm import repeated_passages as passages
 
 #: Sites and sections whose pages are taken or left without looking at the address any further.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -84,3 +85,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect documents that share nine tenths of their three-word shingles."""
     joined = near_duplicates.join_near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"), shingle=3, percent=90)
     return joined.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all words in passages of 35 words that occur more than once in the corpus."""
+    cleaned = passages.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"), 35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
