@@ -168,7 +168,8 @@ def judge_quality(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
 
     ``base_failed`` is true below 50 words, or if over half of the words stand in repeated three-word windows.
     ``rule`` is the number, from 1, of the first learned rule that rejects the document, null if none does. Null and
-    empty texts have no words and fail. Each row is judged alone, so ids may be null or repeated.
+    empty texts have no words and fail. Each row is judged alone, so ids may be null or repeated. Save the result before
+    filtering by it: a filter on ``kept`` alone makes the optimiser repeat the statistics for each use.
     """
     docs = without(docs, "base_failed", "rule", "kept")
     first = F.lit(None).cast("int")
