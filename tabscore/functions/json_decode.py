@@ -5,10 +5,9 @@ fraction (``12.0``), a missing double may be the bare token ``NaN``, and identit
 spelt ``id-01`` or ``id_01``. The decoder therefore parses every declared field as text with one
 ``from_json`` call and converts afterwards:
 
-* double: ``try_cast`` of the trimmed text; NaN becomes null;
-* int/bigint: the trimmed text goes through ``decimal(38,18)`` (which also reads the exponent
-  form Spark uses when it re-renders a bare floating-point number) and is truncated toward zero;
-  values that do not fit the type become null;
+* double: the trimmed text if it is a decimal number; all else, NaN included, becomes null;
+* int/bigint: the same, without its fraction; the exponent form Spark uses when it re-renders a
+  bare floating-point number is read as well; values that do not fit the type become null;
 * string: kept as sent; a bare ``NaN`` token becomes null.
 
 A payload that is not one JSON object (cut off, plain words, an array, a number, empty) decodes
@@ -25,6 +24,8 @@ from pyspark.sql import types as T
 CORRUPT = "corrupt"
 _RAW = "__raw"
 _BAD = "__bad_record"
+#: Decimal text of a number. Other spellings that a cast would take, such as ``12f`` or ``Infinity``, are not numbers here.
+NUMBER = "^[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?$"
 
 SPARK_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType()}
 
@@ -41,7 +42,7 @@ def text_schema(fields: list[tuple[int, str, str]]) -> T.StructType:
         for n in (name, output_name(name)):
             if n not in names:
                 names.append(n)
-    return T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(_BAD, T.StringType())])
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
 def _q(name: str) -> str:
@@ -66,19 +67,25 @@ def convert_sql(text: str, ftype: str) -> str:
         return f"CASE WHEN {text} <> '\"NaN\"' THEN {text} END"
     t = f"trim({text})"
     if ftype == "double":
-        d = f"try_cast({t} AS DOUBLE)"
-        return f"CASE WHEN NOT isnan({d}) THEN {d} END"
+        return f"CASE WHEN {t} RLIKE '{NUMBER}' THEN try_cast({t} AS DOUBLE) END"
     if ftype in ("int", "bigint"):
-        return f"try_cast(try_cast({t} AS DECIMAL(38,18)) AS {ftype.upper()})"
+        # cut the fraction off the text itself: a decimal type would round it first
+        whole = f"concat(regexp_extract({t}, '^[-+]?[0-9]*', 0), '')"
+        plain = f"try_cast(CASE WHEN {whole} IN ('', '-', '+') THEN '0' ELSE {whole} END AS {ftype.upper()})"
+        scaled = f"try_cast(try_cast({t} AS DECIMAL(38,18)) AS {ftype.upper()})"
+        return f"CASE WHEN {t} RLIKE '{NUMBER}' THEN CASE WHEN {t} RLIKE '[eE]' THEN {scaled} ELSE {plain} END END"
     raise ValueError(f"unsupported field type {ftype}")
 
 
 def parse_messages(df: DataFrame, fields: list[tuple[int, str, str]], value_col: str = "value") -> DataFrame:
     """Add the parsed text struct ``__raw`` and the ``corrupt`` flag to ``df``."""
-    schema = text_schema(fields)
-    raw = F.from_json(F.col(value_col).cast("string"), schema, {"columnNameOfCorruptRecord": _BAD, "mode": "PERMISSIVE"})
-    parsed = df.withColumn(_RAW, raw)
-    return parsed.withColumn(CORRUPT, F.col(_RAW).isNull() | F.col(_RAW)[_BAD].isNotNull())
+    # the payload stands inside another object, so that anything after its own end breaks the parse
+    schema = T.StructType([T.StructField("message", text_schema(fields)), T.StructField("end", T.IntegerType()), T.StructField(_BAD, T.StringType())])
+    wrapped = F.concat(F.lit('{"message":'), F.col(value_col).cast("string"), F.lit(',"end":1}'))
+    whole = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": _BAD, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = df.withColumn("__whole", whole)
+    bad = F.col("__whole").isNull() | F.col("__whole")[_BAD].isNotNull() | F.col("__whole.message").isNull() | F.col("__whole.end").isNull()
+    return parsed.withColumn(CORRUPT, bad).withColumn(_RAW, F.col("__whole.message")).drop("__whole")
 
 
 def typed_sql(fields: list[tuple[int, str, str]]) -> list[str]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.operators.profile import row_fingerprint
+from tabscore.operators.profile import null_flags, row_fingerprint
 
 
 def identity_join(transactions: DataFrame, identity: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -64,7 +64,7 @@ def pick_one_per_key(df: DataFrame, key: str, seed: int, salt: str = "pick") ->
     hot key never sends all of its rows to one task. Identical rows are interchangeable.
     """
     cols = df.columns
-    row_hash = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in cols])
+    row_hash = F.xxhash64(F.lit(seed), F.lit(salt), null_flags(cols), *[F.col(c) for c in cols])
     ranked = df.select(F.struct(*cols).alias("_row"), row_hash.alias("_h"))
     picked = ranked.groupBy(F.col("_row")[key].alias("_k")).agg(F.max_by("_row", "_h").alias("_row"))
     return picked.select("_row.*")

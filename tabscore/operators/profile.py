@@ -73,14 +73,20 @@ def missing_value_profile(df: DataFrame, columns: list[tuple[int, str]]) -> Data
                       F.try_divide(F.col("nulls") + F.col("nans"), F.col("rows")).cast("double").alias("missing_share"))
 
 
+def null_flags(columns: list[str]) -> Column:
+    """Which of the columns are null, as one value to hash."""
+    return F.array(*(F.col(c).isNull() for c in columns))
+
+
 def row_fingerprint(columns: list[str]) -> list[Column]:
     """A 96-bit fingerprint of whole rows (64-bit xxHash and 32-bit Murmur3 over all columns).
 
     Grouping by key plus fingerprint counts distinct whole rows while shuffling a few bytes per
     row; two different rows of the same key would have to agree in all 96 bits to be merged.
-    Nulls, NaN and -0.0 hash consistently, so equal rows (nulls equal) always agree.
+    Spark's hashes skip nulls, so which columns are null is hashed along: a value that stands in
+    another column makes another row. NaN and -0.0 hash consistently, so equal rows always agree.
     """
-    cols = [F.col(c) for c in columns]
+    cols = [null_flags(columns), *(F.col(c) for c in columns)]
     return [F.xxhash64(*cols).alias("_fp1"), F.hash(*cols).alias("_fp2")]
 
 

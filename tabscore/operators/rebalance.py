@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.draws import keyed_draw
+from tabscore.operators.profile import null_flags
 
 
 def replicate_rows(df: DataFrame, n: int, copy_col: str = "copy_no") -> DataFrame:
@@ -32,27 +33,8 @@ def oversample(df: DataFrame, label: str, copies: int, minority=1, copy_col: str
     return df.withColumn(copy_col, F.explode(reps))
 
 
-_EXACT_LIMIT = 10_000
-
-
-def _kept_copies(n, p: float, seed: int, salt: str, row_hash):
-    """Number of ``n`` identical rows kept when each is kept independently with probability p.
-
-    Up to ``_EXACT_LIMIT`` copies the count is the sum of one keyed Bernoulli draw per copy; for
-    larger groups a normal approximation of the binomial from two keyed draws (Box-Muller),
-    clipped to ``[0, n]``. Either way the result depends on the seed and the row only.
-    """
-    def bern(i):
-        return F.when(keyed_draw(seed, salt, row_hash, i) < F.lit(p), 1).otherwise(0)
-    exact = F.aggregate(F.sequence(F.lit(1), F.least(n, F.lit(_EXACT_LIMIT)).cast("int")), F.lit(0),
-                        lambda acc, i: acc + bern(i))
-    u1 = F.greatest(keyed_draw(seed, salt + ":u1", row_hash), F.lit(1e-300))
-    u2 = keyed_draw(seed, salt + ":u2", row_hash)
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * 3.141592653589793) * u2)
-    nn = n.cast("double")
-    approx = F.round(nn * p + F.sqrt(nn * p * (1 - p)) * z)
-    approx = F.least(F.greatest(approx, F.lit(0.0)), nn).cast("bigint")
-    return F.when(n <= _EXACT_LIMIT, exact.cast("bigint")).otherwise(approx)
+#: Identical rows are drawn in blocks of at most so many copies.
+BLOCK_COPIES = 10_000
 
 
 def undersample(df: DataFrame, label: str, keep_share: float, seed: int,
@@ -60,17 +42,19 @@ def undersample(df: DataFrame, label: str, keep_share: float, seed: int,
     """Keep all non-majority rows and each majority row independently with ``keep_share``.
 
     Identical rows are first counted together (partial aggregation, so even a row repeated a
-    huge number of times never gathers in one task); each distinct row then keeps a binomial
-    number of its copies drawn from keyed randomness, and the copies are re-expanded. No row is
-    kept twice, and the outcome does not depend on partitioning.
+    huge number of times never gathers in one task). Their copies are then split into blocks of
+    fixed size, which are spread over the tasks, and every copy gets a draw of its own from the
+    seed, the row and the copy's number. The outcome does not depend on partitioning.
     """
     cols = df.columns
-    p = float(keep_share)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    kept = F.when(F.col(label) == majority, _kept_copies(F.col("_n"), p, seed, salt, row_hash)).otherwise(F.col("_n"))
-    counted = counted.withColumn("_k", kept).where(F.col("_k") > 0)
-    return counted.select(F.inline(F.array_repeat(F.struct(*cols), F.col("_k").cast("int"))))
+    row_hash = F.xxhash64(null_flags(cols), *[F.col(c) for c in cols])
+    last = F.floor((F.col("_n") - 1) / BLOCK_COPIES)
+    blocks = counted.withColumn("_hash", row_hash).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last))).hint("rebalance")
+    copies = F.sequence(F.lit(1), F.least(F.lit(BLOCK_COPIES), F.col("_n") - F.col("_block") * BLOCK_COPIES).cast("int"))
+    drawn = F.filter(copies, lambda i: keyed_draw(seed, salt, F.col("_hash"), F.col("_block"), i) < F.lit(float(keep_share)))
+    kept = F.when(F.col(label) == majority, drawn).otherwise(copies)
+    return blocks.withColumn("_copy", F.explode(kept)).select(*cols)
 
 
 def split_column(key: str, share: float, seed: int, salt: str = "holdout",

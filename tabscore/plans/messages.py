@@ -7,6 +7,8 @@ one row per message and feature with a single ``inline`` -- no shuffle.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,8 +165,8 @@ def stream_arrival_lag(spark: SparkSession, data_dir: str, epoch: str = "2026-01
     the figures needed to size a watermark for windowed monitoring of the stream.
     """
     dec = jd.decode(inputs.messages(spark, data_dir), inputs.fields(spark, data_dir), keep=POSITION + ["msg_ts"])
-    base = F.unix_timestamp(F.lit(epoch).cast("timestamp"))
-    lag = F.unix_micros("msg_ts") / 1e6 - (base + F.col("txn_dt"))
+    base = datetime.fromisoformat(epoch).replace(tzinfo=timezone.utc).timestamp()
+    lag = F.unix_micros("msg_ts") / 1e6 - (F.lit(base) + F.col("txn_dt"))
     timed = dec.select("kafka_partition", lag.alias("lag_s"))
     return timed.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("messages"), F.count("lag_s").alias("timed"),

@@ -170,3 +170,17 @@ def test_arrival_lag_covers_every_message(spark, sf001):
     assert sorted(r.kafka_partition for r in lag) == sorted(raw["kafka_partition"].unique().tolist())
     assert all(r.timed <= r.messages and r.late <= r.timed for r in lag)
     assert all(r.median_lag_s is None or r.median_lag_s <= r.max_lag_s for r in lag)
+
+
+@pytest.mark.parametrize("payload", ['{"a":1} junk', '{"a":1}{"a":2}', "{'a':1}", "[1]", "", "oops"])
+def test_payload_that_is_not_one_object_is_corrupt(spark, payload):
+    df = spark.createDataFrame([(payload,)], "value string")
+    assert jd.decode(df, [(1, "a", "int")], keep=["value"]).first()["corrupt"]
+
+
+@pytest.mark.parametrize("text, kind, want", [
+    ("Infinity", "double", None), ("12f", "double", None), ("1.5d", "double", None), ("0x1p3", "double", None), ("1e3", "double", 1000.0),
+    ("0.99999999999999999999", "int", 0), ("-7.9", "int", -7), (".5", "int", 0), (" 12 ", "bigint", 12), ("12.0", "int", 12)])
+def test_only_decimal_text_is_a_number(spark, text, kind, want):
+    df = spark.createDataFrame([('{"a":"%s"}' % text,)], "value string")
+    assert jd.decode(df, [(1, "a", kind)], keep=["value"]).first()["a"] == want

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabscore.functions.draws import keyed_draw
-from tabscore.operators import rebalance
+from tabscore.operators import joins, rebalance
 from tabscore.plans import profiles, sampling
 from tabscore.sources import tables
 
@@ -75,3 +75,16 @@ def test_replicate_rows(spark, sf001):
     base = tables.read_transactions(spark, sf001).count()
     assert out.count() == 4 * base
     assert sorted(r.copy_no for r in out.select("copy_no").distinct().collect()) == [1, 2, 3, 4]
+
+
+def test_undersample_draws_each_copy_of_a_very_frequent_row(spark):
+    df = spark.range(60_000).selectExpr("0 AS label", "1.5 AS x").union(spark.createDataFrame([(1, 2.5)] * 3, "label int, x double"))
+    kept = {r["label"]: r["count"] for r in rebalance.undersample(df, "label", 0.25, seed=3).groupBy("label").count().collect()}
+    assert kept[1] == 3
+    assert abs(kept[0] - 15_000) < 6 * (60_000 * 0.25 * 0.75) ** 0.5
+
+
+def test_values_in_other_columns_make_other_rows(spark):
+    df = spark.createDataFrame([(1, 5.0, None), (1, None, 5.0), (1, None, 5.0)], "id long, a double, b double")
+    row = joins.key_duplicates(df, "id").first()
+    assert (row["identity_rows"], row["distinct_versions"]) == (3, 2)
