@@ -50,7 +50,7 @@ def _overlap(size, percent: int):
 
 def _matches(size):
     """Shared prefix shingles that are asked for: the prefix is longer by as many, less one."""
-    return 1 + size // 10
+    return 1 + size // 20
 
 
 def _mark(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """
     tokens = classes.where("n_shingles > 0").select("_row", "n_shingles", F.explode("_prefix").alias("_token"))
     shared = tokens.groupBy("_token").agg(F.count("*").alias("_n"), F.min("_row").alias("_hub")).where("_n > 1")
-    need = 1 + F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 10)
+    need = 1 + F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 20)
     kept = (tokens.join(shared, "_token").groupBy("_row")
             .agg(F.sort_array(F.collect_list(F.struct("_n", "_token", "_hub"))).alias("_shared"), F.first(need).cast("int").alias("_need"))
             .where("size(_shared) >= _need")
