@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.llm.tables import saved, without
-from tabscore.llm.words import Words, find_words, inside_texts, ranges, slices, windows
+from tabscore.llm.words import Words, find_words, inside_texts, mix, ranges, slices, windows
 
 #: Documents that share automata.
 SHARD_ROWS = 256
-#: Phrases compiled into one automaton, which bounds its memory; a shard has as many automata as it needs.
-AUTOMATON_PHRASES = 20_000
+#: Words of passages behind one automaton, which bounds its memory; a shard has as many automata as it needs.
+AUTOMATON_WORDS = 1_000_000
+#: Places that a seed may stand for.
+SEED_PLACES = 8
 #: Words of the short phrase that stands for a window when candidates are counted.
 ANCHOR_WORDS = 8
 #: Size of the sketch of repeated anchors, in bits. When it fills up, more windows are counted; results don't change.
@@ -66,6 +69,7 @@ def _repeated_anchors(rows: DataFrame, window: int) -> np.ndarray:
 
 
 def _list_windows(batches: Iterator[pa.RecordBatch], window: int, sketch: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Windows that may recur, each with its number and one place in every shard of a slice."""
     for batch in batches:
         rows = batch.column(0).to_numpy()
         for low, high in slices(batch.column(1)):
@@ -74,43 +78,104 @@ def _list_windows(batches: Iterator[pa.RecordBatch], window: int, sketch: np.nda
             start, place, phrases = _anchors(found, hashes, window)
             bit = phrases[place].view(np.int64) % SKETCH_BITS
             start = start[(sketch[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
-            text = found.text_of[start]
-            whole = windows(hashes, window)
-            for part in np.array_split(np.arange(len(start)), -(-len(start) // 50_000) or 1):
+            row = rows[low + found.text_of[start]]
+            phrase = windows(hashes, window)[start]
+            _, one, n = np.unique(mix(phrase + mix((row // SHARD_ROWS).astype(np.uint64))), return_index=True, return_counts=True)
+            at = start - found.first[found.text_of[start]]
+            for part in np.array_split(np.arange(len(one)), -(-len(one) // 50_000) or 1):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(whole[start[part]].view(np.int64)), pa.array(rows[low + text[part]]),
-                     pa.array(start[part] - found.first[text[part]], pa.int32())], names=["phrase", "_row", "at"])
+                    [pa.array(phrase[one[part]].view(np.int64)), pa.array(row[one[part]]), pa.array(at[one[part]], pa.int32()), pa.array(n[part], pa.int32())],
+                    names=["phrase", "_row", "at", "n"])
+
+
+@dataclass
+class Seeds:
+    """Word sequences to look for: ``size`` words from ``at`` on, inside the part ``low`` to ``high`` of a passage.
+
+    Seeds of equal words have the same ``key``.
+    """
+
+    at: np.ndarray
+    size: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    key: np.ndarray
+
+
+def _seeds(hashes: np.ndarray, phrases: np.ndarray, window: int) -> Seeds:
+    """Cut passages into blocks of half a window, so that each of their windows holds a whole block.
+
+    Phrases that start at consecutive words form one passage. A block that stands in many different places gives way
+    to the whole windows around it, as each of its occurrences would be compared with all these places.
+    """
+    phrases, half = np.unique(phrases), (window + 1) // 2
+    first = np.flatnonzero(np.diff(phrases, prepend=-2) != 1)
+    low, high = phrases[first], phrases[np.append(first[1:], len(phrases)) - 1] + window
+    passage, number = ranges(np.zeros(len(low), dtype=np.int64), (high - low) // half)
+    at, low, high = low[passage] + half * number, low[passage], high[passage]
+    low, high = np.maximum(low, at + half - window), np.minimum(high, at + window)
+    key = windows(hashes, half)[at]
+    _, same, n = np.unique(key, return_inverse=True, return_counts=True)
+    rare = n[same] <= SEED_PLACES
+    _, around = ranges(low[~rare], (high - low - window + 1)[~rare])
+    whole, one = np.unique(windows(hashes, window)[around], return_index=True)
+    around = around[one]
+    return Seeds(np.append(at[rare], around), np.repeat([half, window], [rare.sum(), len(around)]),
+                 np.append(low[rare], around), np.append(high[rare], around + window), np.append(key[rare], whole))
 
 
 def cover(found: Words, phrases: np.ndarray, window: int) -> np.ndarray:
     """Which words lie in an occurrence of the phrases of ``window`` words that start at the words ``phrases``.
 
+    Automata locate the seeds of all passages; an occurrence counts where it extends to a whole window of its passage.
     Words become letters, so that an automaton reads a text word by word.
     """
     import ahocorasick
 
-    hashes, change = found.hashes(), np.zeros(len(found.starts) + 1, dtype=np.int64)
-    for part in np.array_split(phrases, -(-len(phrases) // AUTOMATON_PHRASES) or 1):
-        if not len(part):
-            continue
-        known = np.unique(hashes[part[:, None] + np.arange(window)])
-        at = np.searchsorted(known, hashes).clip(0, len(known) - 1)
-        # 0 is a word that no phrase has and the end of a text; surrogates can't be letters
-        letter = np.where(known[at] == hashes, at + 1, 0)
+    if not len(phrases):
+        return np.zeros(len(found.starts), dtype=bool)
+    hashes = found.hashes()
+    seeds = _seeds(hashes, phrases, window)
+    # all texts in one row of letters, with an end mark after each and room for comparisons at both ends
+    spot = np.arange(len(hashes)) + found.text_of + window
+    change = np.zeros(len(hashes) + len(found.first) + 2 * window, dtype=np.int64)
+    by_key = np.argsort(seeds.key, kind="stable")
+    for part in np.array_split(by_key, -(-len(by_key) * 2 * window // AUTOMATON_WORDS)):
+        at, size, low, high = seeds.at[part], seeds.size[part], seeds.low[part], seeds.high[part]
+        known = np.unique(hashes[ranges(low, high - low)[1]])
+        place = np.searchsorted(known, hashes).clip(0, len(known) - 1)
+        # 0 is a word that no passage has and the end of a text; surrogates can't be letters
+        letter = np.where(known[place] == hashes, place + 1, 0)
         letter[letter >= 0xD800] += 0x800
-        texts = np.insert(letter, found.first[1:], 0).astype("<u4").tobytes().decode("utf-32-le")
-        shift = found.text_of
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for start in (part + shift[part]).tolist():
-            automaton.add_word(texts[start:start + window])
+        letters = np.zeros(len(change), dtype="<u4")
+        letters[spot] = letter
+        texts = letters.tobytes().decode("utf-32-le")
+        _, first, places = np.unique(seeds.key[part], return_index=True, return_counts=True)
+        automaton = ahocorasick.Automaton()
+        for number, (start, length) in enumerate(zip(spot[at[first]].tolist(), size[first].tolist())):
+            automaton.add_word(texts[start:start + length], number)
         automaton.make_automaton()
-        ends = np.fromiter((end for end, _ in automaton.iter(texts)), dtype=np.int64)
-        # back from letters to words: one end mark for each text before
-        marks = found.first[1:] + np.arange(len(found.first) - 1)
-        last = ends - np.searchsorted(marks, ends)
-        np.add.at(change, last + 1, -1)
-        np.add.at(change, last + 1 - window, 1)
-    return np.cumsum(change[:-1]) > 0
+        located = np.fromiter(automaton.iter(texts), dtype=np.dtype((np.int64, 2)))
+        # every occurrence beside every place that its seed was taken from
+        which, seed = ranges(first[located[:, 1]], places[located[:, 1]])
+        begin, origin = located[which, 0] + 1 - size[seed], spot[at[seed]]
+        before, after = at[seed] - low[seed], high[seed] - at[seed] - size[seed]
+        left = _matching(letters, begin - 1, origin - 1, before, -1)
+        right = _matching(letters, begin + size[seed], origin + size[seed], after, 1)
+        whole = left + size[seed] + right >= window
+        np.add.at(change, (begin - left)[whole], 1)
+        np.add.at(change, (begin + size[seed] + right)[whole], -1)
+    return np.cumsum(change)[spot] > 0
+
+
+def _matching(letters: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
+    """How many letters from ``a`` and from ``b`` on are equal, ``most`` at most."""
+    n, same = np.zeros(len(a), dtype=np.int64), np.arange(len(a))
+    for far in range(int(most.max(initial=0))):
+        same = same[most[same] > far]
+        same = same[letters[a[same] + step * far] == letters[b[same] + step * far]]
+        n[same] += 1
+    return n
 
 
 def _join_words(found: Words, kept: np.ndarray) -> pa.Array:
@@ -131,7 +196,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """Remove every word that is covered by ``window`` consecutive words which also start anywhere else.
 
     1. Windows that may recur are found by their anchors, and those that do are confirmed by counting them.
-    2. Each shard of documents gets one place of every confirmed phrase it has, and compiles these into automata.
+    2. Each shard of documents gets places of every confirmed phrase it has, joins them to passages and compiles
+       these into automata.
     3. The shard's documents stream through its automata, which locate every occurrence.
 
     A passage that a third of all documents share is thus listed once for each shard, not for each document.
@@ -144,10 +210,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     rows = saved(docs.withColumns({"text": F.coalesce(F.col("text").cast("string"), F.lit("")), "_row": F.monotonically_increasing_id()}), "passages")
     sketch = _repeated_anchors(rows, window)
     shard = F.floor(F.col("_row") / SHARD_ROWS).alias("_shard")
-    listed = rows.select("_row", "text").mapInArrow(lambda batches: _list_windows(batches, window, sketch), "phrase long, _row long, at int")
-    places = listed.groupBy("phrase", shard).agg(F.count("*").alias("n"), F.min(F.struct("_row", "at")).alias("place"))
-    confirmed = (places.withColumn("n", F.sum("n").over(Window.partitionBy("phrase"))).where("n > 1")
-                 .select("_shard", "place._row", "place.at"))
+    listed = rows.select("_row", "text").mapInArrow(lambda batches: _list_windows(batches, window, sketch), "phrase long, _row long, at int, n int")
+    confirmed = listed.withColumn("n", F.sum("n").over(Window.partitionBy("phrase"))).where("n > 1").select(shard, "_row", "at")
     rows = rows.select("*", shard)
     schema = docs.withColumns({"text": F.lit(""), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
