@@ -69,7 +69,10 @@ def _repeated_anchors(rows: DataFrame, window: int) -> np.ndarray:
 
 
 def _list_windows(batches: Iterator[pa.RecordBatch], window: int, sketch: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Windows that may recur, each with its number and one place in every shard of a slice."""
+    """Windows that may recur, each with its number and one place in every shard of a slice.
+
+    A place is a row of the shard and a word of its text, in one number. Places stay in order, which compresses well.
+    """
     for batch in batches:
         rows = batch.column(0).to_numpy()
         for low, high in slices(batch.column(1)):
@@ -80,12 +83,14 @@ def _list_windows(batches: Iterator[pa.RecordBatch], window: int, sketch: np.nda
             start = start[(sketch[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0]
             row = rows[low + found.text_of[start]]
             phrase = windows(hashes, window)[start]
-            _, one, n = np.unique(mix(phrase + mix((row // SHARD_ROWS).astype(np.uint64))), return_index=True, return_counts=True)
-            at = start - found.first[found.text_of[start]]
+            shard, place = row // SHARD_ROWS, (row % SHARD_ROWS << 32) + start - found.first[found.text_of[start]]
+            _, one, n = np.unique(mix(phrase + mix(shard.astype(np.uint64))), return_index=True, return_counts=True)
+            order = np.argsort(one)
+            one, n = one[order], n[order]
             for part in np.array_split(np.arange(len(one)), -(-len(one) // 50_000) or 1):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(phrase[one[part]].view(np.int64)), pa.array(row[one[part]]), pa.array(at[one[part]], pa.int32()), pa.array(n[part], pa.int32())],
-                    names=["phrase", "_row", "at", "n"])
+                    [pa.array(phrase[one[part]].view(np.int64)), pa.array(shard[one[part]]), pa.array(place[one[part]]), pa.array(n[part], pa.int32())],
+                    names=["phrase", "_shard", "place", "n"])
 
 
 @dataclass
@@ -209,18 +214,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     docs = without(docs, "n_words", "n_removed")
     rows = saved(docs.withColumns({"text": F.coalesce(F.col("text").cast("string"), F.lit("")), "_row": F.monotonically_increasing_id()}), "passages")
     sketch = _repeated_anchors(rows, window)
-    shard = F.floor(F.col("_row") / SHARD_ROWS).alias("_shard")
-    listed = rows.select("_row", "text").mapInArrow(lambda batches: _list_windows(batches, window, sketch), "phrase long, _row long, at int, n int")
-    confirmed = listed.withColumn("n", F.sum("n").over(Window.partitionBy("phrase"))).where("n > 1").select(shard, "_row", "at")
-    rows = rows.select("*", shard)
+    listed = rows.select("_row", "text").mapInArrow(lambda batches: _list_windows(batches, window, sketch), "phrase long, _shard long, place long, n int")
+    confirmed = listed.withColumn("n", F.sum("n").over(Window.partitionBy("phrase"))).where("n > 1").select("_shard", "place")
+    rows = rows.withColumn("_shard", F.expr(f"_row div {SHARD_ROWS}"))
     schema = docs.withColumns({"text": F.lit(""), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
     def locate(table: pa.Table, phrases: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("_row")
-        row = table["_row"].to_numpy()
+        row, place = table["_row"].to_numpy() % SHARD_ROWS, phrases["place"].to_numpy()
         found = find_words(pa.concat_arrays(table["text"].chunks) if len(table) else pa.array([], pa.string()))
-        starts = found.first[np.searchsorted(row, phrases["_row"].to_numpy())] + phrases["at"].to_numpy()
-        removed = cover(found, np.sort(starts), window)
+        starts = found.first[np.searchsorted(row, place >> 32)] + (place & 0xFFFFFFFF)
+        removed = cover(found, starts, window)
         gone = np.concatenate([[0], np.cumsum(removed)])[found.first]
         columns = {name: table[name] for name in schema.names if name in table.column_names}
         columns |= {"text": _join_words(found, ~removed), "n_words": pa.array(found.counts), "n_removed": pa.array(np.diff(gone))}
