@@ -25,6 +25,7 @@ from tabscore.operators import evaluation as ev, features as fe, models, rebalan
 from tabscore.plans import inputs
 from tabscore.plans.inputs import KEY, LABEL
 from tabscore.session import fresh_dir, reliable_checkpoint
+from tabscore.sources import tables
 from tabscore.sources.tables import spread
 
 DEFAULT_SEED = 42
@@ -87,13 +88,14 @@ def train_fraud_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     pipeline_path = models.save_model(pipeline, f"{model_dir}/pipeline")
     logistic_path = models.save_model(logistic, f"{model_dir}/logistic")
     return TrainedModels(pipeline, stats, logistic, forest, pipeline_path, logistic_path, vectors,
-                         vectorise(pipeline, holdout_raw), genuine + copies * fraud, copies, seed)
+                         reliable_checkpoint(vectorise(pipeline, holdout_raw)), genuine + copies * fraud, copies, seed)
 
 
 def trained_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                    holdout_share: float = DEFAULT_HOLDOUT) -> TrainedModels:
-    """Train once per session and data folder; later calls reuse the saved models."""
-    key = (spark.sparkContext.applicationId, data_dir, seed, holdout_share)
+    """Train once per session and state of the input files; later calls reuse the saved models."""
+    version = tables.files_version(spark, data_dir, tables.TRANSACTIONS, tables.IDENTITY, tables.FEATURE_MANIFEST)
+    key = (spark.sparkContext.applicationId, data_dir, version, seed, holdout_share)
     with _CACHE_LOCK:
         if key not in _CACHE:
             _CACHE[key] = train_fraud_models(spark, data_dir, seed, holdout_share)

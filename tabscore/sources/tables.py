@@ -64,6 +64,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
+def files_version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """A value that changes when a file of the tables ``names`` is added, removed or written anew. No content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(data_dir, name) for name in names]))
+    version = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(version)).first())
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRANSACTIONS)
 

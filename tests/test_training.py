@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tabscore.plans import profiles, scoring, training
+from tabscore.sources import tables
 
 
 def test_models_train_save_and_report(spark, sf0001):
@@ -49,3 +50,12 @@ def test_calibration_covers_the_holdout(spark, sf0001):
     t = training.trained_models(spark, sf0001)
     assert sum(r.rows for r in cal) == t.holdout_vectors.count()
     assert all(0 <= r.bucket < 10 and r.lower < r.upper for r in cal)
+
+
+def test_files_version_follows_the_files(spark, tmp_path):
+    rows, path = spark.range(3), f"{tmp_path}/numbers.parquet"
+    rows.write.parquet(path)
+    first = tables.files_version(spark, str(tmp_path), "numbers")
+    assert tables.files_version(spark, str(tmp_path), "numbers") == first
+    rows.write.mode("append").parquet(path)
+    assert tables.files_version(spark, str(tmp_path), "numbers") != first
