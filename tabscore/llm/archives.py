@@ -185,7 +185,8 @@ def read_bundles(index: DataFrame, payloads: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema=_RECORD_SCHEMA)
 
     bundles = index.select("bundle").distinct()
-    return bundles.mapInArrow(read, RECORD)
+    # a stated number of partitions, as Spark would merge so few names into one task
+    return bundles.repartition(max(bundles.count(), 1)).mapInArrow(read, RECORD)
 
 
 _RECORD_SCHEMA = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
