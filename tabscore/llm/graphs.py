@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.llm.tables import saved
+from tabscore.llm.tables import saved, with_totals
 
 
-def _smallest(edges: DataFrame) -> DataFrame:
-    """For each ``a``, the smallest of itself and its neighbours."""
-    return edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+def _with_smallest(edges: DataFrame, rows: int) -> DataFrame:
+    """Add to each edge ``m``, the smallest of ``a`` and its neighbours."""
+    return with_totals(edges, "a", "b", rows, F.min(F.least("a", "b")).alias("m"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def connected(edges: DataFrame) -> DataFrame:
                     .union(edges.select("b", "b")).distinct())
         before = state
         both = edges.union(edges.select("b", "a"))
-        large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = _with_smallest(both, 2 * state[0]).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-        least = _smallest(down)
-        small = (down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(least.select("a", "m")).distinct())
+        # the node itself takes part in its star, as does each neighbour but the smallest
+        small = (_with_smallest(down, 2 * state[0]).select("m", F.explode(F.array("a", "b")).alias("a"))
+                 .where("a <> m").select("a", F.col("m").alias("b")).distinct())
         edges = saved(small, "edges")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.llm.graphs import connected
-from tabscore.llm.tables import saved, without
+from tabscore.llm.tables import saved, with_totals, without
 from tabscore.llm.words import NON_BLANK, find_words, inside_texts, mix, ranges, slices, windows
 
 #: Texts compared in one task. Larger candidate groups are compared block by block.
@@ -122,23 +122,23 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return component
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+def _candidates(classes: DataFrame, sizes: DataFrame, percent: int, n_tokens: int) -> DataFrame:
     """``node, component``: texts that may be linked, directly or over others, are in one component.
 
     Only shingles that several prefixes hold can link. A text with fewer of them than the matches asked for is alone.
-    Of the others' shared shingles, the rarest are enough: all but one less than the matches.
+    Of the others' shared shingles, the rarest are enough: all but one less than the matches. ``sizes`` has the
+    ``n_shingles`` of each ``_row``, and all prefixes together hold ``n_tokens`` shingles at most.
     """
-    tokens = classes.where("n_shingles > 0").select("_row", "n_shingles", F.explode("_prefix").alias("_token"))
-    shared = tokens.groupBy("_token").agg(F.count("*").alias("_n"), F.min("_row").alias("_hub")).where("_n > 1")
+    tokens = classes.select("_row", F.explode("_prefix").alias("_token"))
+    shared = with_totals(tokens, "_token", "_row", n_tokens, F.count("*").alias("_n")).where("_n > 1")
     need = 1 + F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 20)
-    kept = (tokens.join(shared, "_token").groupBy("_row")
-            .agg(F.sort_array(F.collect_list(F.struct("_n", "_token", "_hub"))).alias("_shared"), F.first(need).cast("int").alias("_need"))
-            .where("size(_shared) >= _need")
+    kept = (shared.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_n", "_token"))).alias("_shared"))
+            .join(sizes.select("_row", need.cast("int").alias("_need")), "_row").where("size(_shared) >= _need")
             .select("_row", F.explode(F.slice("_shared", 1, F.size("_shared") - F.col("_need") + 1)).alias("_s"))
             .select("_row", F.col("_s._token").alias("_token")))
     kept = saved(kept, "candidates")
-    hubs = kept.groupBy("_token").agg(F.min("_row").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return connected(kept.join(hubs, "_token").select(F.col("_row").alias("a"), "b"))
+    hubs = with_totals(kept, "_token", "_row", kept.count(), F.min("_row").alias("b"), F.count("*").alias("n"))
+    return connected(hubs.where("n > 1").select(F.col("_row").alias("a"), "b"))
 
 
 def join_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -161,8 +161,9 @@ def join_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     rows = rows.withColumn("_set", F.when(F.col("n_shingles") == 0, F.col("_row")).otherwise(F.col("_set")))
     first = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
     sets = rows.groupBy("_set", "n_shingles").agg(F.min(first).alias("_first"), F.min("_row").alias("_row"))
-    classes = rows.select("_row", "n_shingles", "_prefix").join(sets.select("_row"), "_row")
-    groups = saved(_candidates(classes, percent), "groups")
+    classes = rows.select("_row", "_prefix").join(sets.select("_row"), "_row")
+    n_tokens = rows.agg(F.sum(F.size("_prefix"))).first()[0] or 0
+    groups = saved(_candidates(classes, rows.select("_row", "n_shingles"), percent, n_tokens), "groups")
     links = _compare(rows, groups, shingle, percent)
     classes = sets.join(links, sets["_row"] == links["node"], "left").withColumn("_root", F.coalesce("component", "_row"))
     firsts = classes.groupBy("_root").agg(F.min("_first").alias("_best"))
@@ -187,7 +188,7 @@ def _compare(rows: DataFrame, groups: DataFrame, shingle: int, percent: int) ->
         F.col("component").alias("group"), F.least(block, other).alias("one"), F.greatest(block, other).alias("two")))
     batch = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(math.ceil(total / BLOCK_TEXTS))).alias("group"),
                              F.lit(-1).alias("one"), F.lit(-1).alias("two")))
-    tasks = groups.join(sizes, "component").select(
+    tasks = with_totals(groups, "component", "node", total, F.count("*").alias("count")).select(
         F.col("node").alias("_row"), F.explode(F.when(blocks > 1, others).otherwise(batch)).alias("task")).select("_row", "task.*")
     if total * 48 * math.ceil(large / BLOCK_TEXTS) <= BROADCAST_BYTES:
         tasks = F.broadcast(tasks)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.session import fresh_dir
@@ -16,7 +16,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     Later steps then see the same rows however often they run, also after an executor is lost.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -39,6 +39,22 @@ def number_rows(df: DataFrame, group: str, order: str, name: str, block_rows: in
             .drop("_block", "_start"))
 
 
+def with_totals(df: DataFrame, key: str, spread: str, rows: int, *totals: Column) -> DataFrame:
+    """Add ``totals``, aggregates over all rows with the same ``key``, to every row that has one.
+
+    The rows of a hot key go to several tasks, by their value of ``spread``. ``rows`` is the number of rows or a bound
+    for it. A key is hot above a share of them that leaves 100,000 hot keys at most, so these are few enough to broadcast.
+    """
+    limit = max(10_000, rows // 100_000)
+    parts = F.ceil(F.col("_rows") / limit).cast("int")
+    found = df.groupBy(key).agg(F.count("*").alias("_rows"), *totals).withColumn("_parts", parts)
+    hot = found.where("_parts > 1").select(key, "_parts")
+    part = F.when(F.col("_parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(spread), F.col("_parts"))).cast("int")
+    placed = df.join(F.broadcast(hot), key, "left").withColumn("_part", part).drop("_parts")
+    each = found.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts", "_rows")
+    return placed.join(each, [key, "_part"]).drop("_part")
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add or to use for itself.
 

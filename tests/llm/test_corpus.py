@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabscore.llm import (archives, decontamination, graphs, language_id, near_duplicates, packing, personal_data,
-                          quality, repeated_passages, sharding, url_filter)
+                          quality, repeated_passages, sharding, tables, url_filter)
 
 BLANKS = "[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, shard string, _row int"
@@ -171,6 +171,19 @@ def test_near_duplicates(docs, monkeypatch, shingle, percent, block):
     assert sum(r["is_first"] for r in got) == len(set(group))
 
 
+def test_totals_reach_every_row_of_a_hot_key(spark):
+    rows = spark.range(36_000).selectExpr("if(id < 25000, -1, id % 50) AS key", "id")
+    found = tables.with_totals(rows, "key", "id", 36_000, F.count("*").alias("n"), F.max("id").alias("last"))
+    assert found.count() == 36_000
+    assert {tuple(r) for r in found.where("key < 1").select("key", "n", "last").distinct().collect()} == {(-1, 25_000, 24_999), (0, 220, 35_950)}
+
+
+def test_star_with_a_hot_centre(spark):
+    edges = spark.range(1, 25_000).selectExpr("id AS a", "25000L AS b")
+    found = graphs.connected(edges)
+    assert found.count() == 25_000 and found.where("component <> 1").count() == 0
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.createDataFrame([(90, 80)], "a long, b long"))
     assert {r["node"]: r["component"] for r in graphs.connected(edges).collect()} == {**{i: 0 for i in range(60)}, 80: 80, 90: 80}
