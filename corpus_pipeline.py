@@ -16,8 +16,9 @@ from tabscore.llm.tables import saved
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are short, repeat themselves or break a rule learned from the quality labels."""
     rules = quality.fit_rules(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    # saved first, or the optimiser would compute the statistics inside the filter as well
-    return saved(quality.judge_quality(docs, rules).select(*docs.columns, F.col("kept").alias("_kept")), "judged").where("_kept").drop("_kept")
+    # a filter on an exploded value stays above the statistics; on the verdict itself it would compute them once more
+    judged = quality.judge_quality(docs, rules).select(*docs.columns, F.explode_outer(F.array("kept")).alias("_kept"))
+    return judged.where("_kept").drop("_kept")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
