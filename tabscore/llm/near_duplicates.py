@@ -166,8 +166,8 @@ def join_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     groups = saved(_candidates(classes, rows.select("_row", "n_shingles"), percent, n_tokens), "groups")
     links = _compare(rows, groups, shingle, percent)
     classes = sets.join(links, sets["_row"] == links["node"], "left").withColumn("_root", F.coalesce("component", "_row"))
-    firsts = classes.groupBy("_root").agg(F.min("_first").alias("_best"))
-    found = classes.select("_set", "n_shingles", "_root").join(firsts, "_root").select("_set", "n_shingles", "_best")
+    found = (with_totals(classes.select("_set", "n_shingles", "_root", "_first"), "_root", "_set", rows.count(), F.min("_first").alias("_best"))
+             .select("_set", "n_shingles", "_best"))
     return (rows.drop("_prefix").join(found, ["_set", "n_shingles"])
             .select(*docs.columns, "n_shingles", F.col("_best.id").alias("component_id"), (F.col("_row") == F.col("_best.row")).alias("is_first")))
 
