@@ -15,9 +15,14 @@ MESSAGE_FILES = f"{tables.MESSAGES}.parquet"
 
 
 def score_stream_to_folder(spark: SparkSession, folder: str, file_glob: str, fields, pipeline_path: str,
-                           logistic_path: str, sink_dir: str, checkpoint: str) -> None:
-    """Score every message file available in ``folder`` into ``sink_dir`` and stop."""
-    stream = msg_sources.file_source(spark, folder, file_glob, spread_to=spark.sparkContext.defaultParallelism)
+                           logistic_path: str, sink_dir: str, checkpoint: str,
+                           max_files_per_trigger: int = 1_000, spread_to: int | None = None) -> None:
+    """Score every message file available in ``folder`` into ``sink_dir`` and stop.
+
+    A backlog is worked off in batches of ``max_files_per_trigger`` files. Messages are shuffled only if ``spread_to``
+    asks for it, which helps with fewer files than cores.
+    """
+    stream = msg_sources.file_source(spark, folder, file_glob, max_files_per_trigger, spread_to)
     q = ss.start_scoring(stream, fields, pipeline_path, logistic_path, checkpoint, sink_path=sink_dir,
                          available_now=True)
     ss.run_until_done(q)
