@@ -6,6 +6,8 @@ value -- so decoding and scoring do not care where messages come from.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def kafka_source(spark: SparkSession, servers: str, topic: str, starting_offsets
                                 F.col("key").alias("msg_key"), "value")
 
 
+def stored_files(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """The folder and the name filter with which ``file_source`` streams the table at ``path``.
+
+    A folder of part files is streamed whole; a single file is picked by its name from the folder it lies in.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return (path, None) if files.getFileStatus(place).isDirectory() else os.path.split(path)
+
+
 def file_source(spark: SparkSession, folder: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
     """Stream stored messages from the Parquet files of ``folder`` (optionally only those whose

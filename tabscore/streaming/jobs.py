@@ -11,18 +11,17 @@ from tabscore.sources import messages as msg_sources, tables
 from tabscore.streaming import scoring as ss
 
 POSITION = scoring.POSITION
-MESSAGE_FILES = f"{tables.MESSAGES}.parquet"
 
 
-def score_stream_to_folder(spark: SparkSession, folder: str, file_glob: str, fields, pipeline_path: str,
-                           logistic_path: str, sink_dir: str, checkpoint: str,
+def score_stream_to_folder(spark: SparkSession, path: str, fields, pipeline_path: str, logistic_path: str,
+                           sink_dir: str, checkpoint: str,
                            max_files_per_trigger: int = 1_000, spread_to: int | None = None) -> None:
-    """Score every message file available in ``folder`` into ``sink_dir`` and stop.
+    """Score every message of the table at ``path``, a file or a folder of part files, into ``sink_dir`` and stop.
 
     A backlog is worked off in batches of ``max_files_per_trigger`` files. Messages are shuffled only if ``spread_to``
     asks for it, which helps with fewer files than cores.
     """
-    stream = msg_sources.file_source(spark, folder, file_glob, max_files_per_trigger, spread_to)
+    stream = msg_sources.file_source(spark, *msg_sources.stored_files(spark, path), max_files_per_trigger, spread_to)
     q = ss.start_scoring(stream, fields, pipeline_path, logistic_path, checkpoint, sink_path=sink_dir,
                          available_now=True)
     ss.run_until_done(q)
@@ -31,7 +30,7 @@ def score_stream_to_folder(spark: SparkSession, folder: str, file_glob: str, fie
 def _stream_once(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     t = training.trained_models(spark, data_dir)
     sink_dir, checkpoint = fresh_dir(spark, "stream_sink"), fresh_dir(spark, "stream_checkpoint")
-    score_stream_to_folder(spark, data_dir, MESSAGE_FILES, inputs.fields(spark, data_dir),
+    score_stream_to_folder(spark, tables.table_path(data_dir, tables.MESSAGES), inputs.fields(spark, data_dir),
                            t.pipeline_path, t.logistic_path, sink_dir, checkpoint)
     return sink_dir, checkpoint
 
@@ -48,7 +47,8 @@ def stream_restart_check(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = inputs.fields(spark, data_dir)
     sink_dir, checkpoint = _stream_once(spark, data_dir)
     first = ss.read_folder_sink(spark, sink_dir).count()
-    score_stream_to_folder(spark, data_dir, MESSAGE_FILES, fields, t.pipeline_path, t.logistic_path, sink_dir, checkpoint)
+    score_stream_to_folder(spark, tables.table_path(data_dir, tables.MESSAGES), fields,
+                           t.pipeline_path, t.logistic_path, sink_dir, checkpoint)
     sink = ss.read_folder_sink(spark, sink_dir)
     after = sink.count()
     repeated = sink.groupBy(*POSITION).count().where("count > 1").count()
