@@ -48,15 +48,16 @@ class WordTokenizer:
 
     The byte-level vocabulary never merges across the words of its own split pattern, so a word has the
     same ids wherever it stands. Cutting is done for a whole slice of texts at once; the vocabulary itself
-    sees a word once. Texts with characters whose class depends on the Unicode version go to it whole.
+    sees a word once. Texts with characters whose class depends on the Unicode version, or with
+    the name of an added token such as <|endoftext|>, go to it whole.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kinds = _character_classes()
         self.visible = _visible_bytes()
         self.forget()
@@ -92,10 +93,13 @@ class WordTokenizer:
         upto = np.concatenate([[0], np.cumsum(lengths)])
         ids = np.array(self.ids, dtype=np.uint32)[np.repeat(bounds[number] - upto[:-1], lengths) + np.arange(upto[-1])]
         text_ends = upto[np.searchsorted(starts, offsets[1:])]
-        unsure = np.concatenate([[0], np.cumsum(self.kinds[points] == 4)])[offsets]
-        if unsure[-1]:
+        unsure = np.diff(np.concatenate([[0], np.cumsum(self.kinds[points] == 4)])[offsets]) > 0
+        for name in self.added:
+            if name in joined:
+                unsure |= np.array([name in t for t in texts])
+        if unsure.any():
             each = np.split(ids, text_ends[:-1])
-            for t in np.flatnonzero(np.diff(unsure)).tolist():
+            for t in np.flatnonzero(unsure).tolist():
                 each[t] = np.array(self.tokenizer.encode(texts[t], add_special_tokens=False).ids, dtype=np.uint32)
             ids, text_ends = np.concatenate(each), np.cumsum([len(e) for e in each])
         return ids, text_ends

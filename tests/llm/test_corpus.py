@@ -205,7 +205,9 @@ def test_pieces_and_sequences(docs):
     import os
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = Tokenizer.from_str(file.read())
-    tokenizer.encode_special_tokens = True
+    # made up for the test: texts that spell out the vocabulary's added token
+    named = [(1000, "a <|endoftext|> b"), (1001, "<|endoftext|><|endoftext|>"), (1002, "a <|endoftext| > b")]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(named, "doc_id long, text string"))
     pieces = packing.token_pieces(docs, length=64)
     own = defaultdict(list)
     for r in pieces.orderBy("piece").collect():
