@@ -173,7 +173,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     all words are compared.
 
     Adds ``n_words``, ``hits`` (covered spans of word numbers, end exclusive) and ``items`` (ids, as strings, of the
-    items found) to the columns ``keep`` (default: all). Rows stay in place: nothing is shuffled but the counts of
+    items found, each once and in order) to the columns ``keep`` (default: all). Rows stay in place: nothing is shuffled but the counts of
     item shingles. Null and empty texts have no words; repeated rows and null ids are treated like any others.
     """
     docs = without(docs, "n_words", "hits", "items")
@@ -191,9 +191,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         _document_frequency(docs, index)
         index.file()
         marked = marked.mapInArrow(_marker(index), marked.schema)
-        if blocks > 1:
-            merged = F.array_sort(F.array_distinct("items"))
-            marked = marked.withColumn("items", merged)
+        marked = marked.withColumn("items", F.array_sort(F.array_distinct("items")))
     return marked.drop("_text")
 
 

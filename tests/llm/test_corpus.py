@@ -106,7 +106,7 @@ def test_repeated_passages(docs):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_passages(spark, docs, texts, block_bytes):
     pattern = "[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-    items = [(1, texts[2][:90]), (2, "ONE"), (3, None), (4, "?"), (5, texts[-7]), (6, texts[30][20:140]), (6, texts[2][:90])]
+    items = [(1, texts[2][:90]), (2, "ONE"), (3, None), (4, "?"), (5, texts[-7]), (6, texts[30][20:140]), (6, texts[2][:90]), (1, texts[2][30:120])]
     passages = defaultdict(set)
     for item, text in items:
         own = words(text, pattern)
@@ -121,7 +121,7 @@ def test_benchmark_passages(spark, docs, texts, block_bytes):
                 if tuple(own[i:i + len(passage)]) == passage:
                     hit |= set(range(i, i + len(passage)))
                     seen |= ids
-        assert (r["n_words"], r["n_hit"], set(r["items"])) == (len(own), len(hit), seen)
+        assert (r["n_words"], r["n_hit"], r["items"]) == (len(own), len(hit), sorted(seen))
 
 
 def test_url_rules_and_trees(spark):
