@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm import archives, decontamination, language_id, near_duplicates, packing, personal_data, quality, sharding, url_filter
+from tabscore.llm import (archives, decontamination, language_id, lexical_search, near_duplicates, packing, personal_data, quality, sharding,
+                          url_filter, vector_search)
 from tabscore.llm import repeated_passages as passages
 
 #: Sites and sections whose pages are taken or left without looking at the address any further.
@@ -91,3 +92,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all words in passages of 35 words that occur more than once in the corpus."""
     cleaned = passages.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"), 35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents by the words they share with each benchmark item."""
+    index = lexical_search.index_texts(_table(spark, data_dir, "documents"))
+    return (lexical_search.rank_texts(index, _table(spark, data_dir, "benchmark"))
+            .select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the nearest of all embeddings for every twentieth of them."""
+    vectors = _table(spark, data_dir, "embeddings")
+    index = vector_search.index_vectors(vectors, "vec_id", "embedding")
+    return (vector_search.nearest_vectors(index, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding")
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
