@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from tabscore.llm.words import NON_BLANK, find_words, inside_texts, mix, ranges,
 BLOCK_TEXTS = 2_000
 #: Places of candidates are broadcast up to this size; beyond it, texts and places are shuffled.
 BROADCAST_BYTES = 16 << 20
+#: Counters for the frequency of shingles, and how many of them are summed in one task. All tasks get 16 MiB of them.
+COUNTERS, SEGMENT = 1 << 22, 1 << 16
+_COUNTER = np.uint64(42)
 
 
 def _shingles(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,12 +52,61 @@ def _overlap(size, percent: int):
     return -(-size * percent // 100)
 
 
-def _matches(size):
-    """Shared prefix shingles that are asked for: the prefix is longer by as many, less one."""
-    return 1 + size // 20
+def _count(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """Occurrences of all shingles in a task's texts, by counter; a row for each segment of counters."""
+    total = np.zeros(COUNTERS, dtype=np.uint32)
+    for batch in batches:
+        text = batch.column("text")
+        for low, high in slices(text):
+            total += np.bincount((_shingles(text.slice(low, high - low), shingle)[0] >> _COUNTER).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+    parts = np.minimum(total, 65_535).astype(np.uint16).reshape(-1, SEGMENT)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([part.tobytes() for part in parts])], names=["segment", "counts"])
+
+
+def _add(table: pa.Table) -> pa.Table:
+    total = np.zeros(SEGMENT, dtype=np.int64)
+    for part in table["counts"]:
+        total += np.frombuffer(part.as_buffer(), np.uint16)
+    return pa.table({"segment": table["segment"][:1], "counts": pa.array([np.minimum(total, (1 << 32) - 1).astype(np.uint32).tobytes()])})
+
+
+def estimate_frequencies(texts: DataFrame, shingle: int) -> np.ndarray:
+    """How often shingles occur in all of ``text``, by counter: never less than the true number.
+
+    The estimate only puts shingles in an order, rare ones first. Results don't depend on how good it is.
+    """
+    counts = np.zeros((COUNTERS // SEGMENT, SEGMENT), dtype=np.uint32)
+    parts = texts.mapInArrow(lambda batches: _count(batches, shingle), "segment int, counts binary")
+    for part in parts.groupBy("segment").applyInArrow(_add, "segment int, counts binary").toLocalIterator():
+        counts[part.segment] = np.frombuffer(part.counts, np.uint32)
+    return counts.reshape(-1)
+
+
+def _prefixes(values: np.ndarray, first: np.ndarray, counts: np.ndarray, percent: int, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes by which linked texts meet, and how many each text has.
+
+    The shingles of two linked texts, in the same order, differ in few places, so that somewhere near the front ``run``
+    of them follow one another in both. The longer the run, the longer the prefix in which it must begin and end, and
+    the fewer texts meet by chance. Texts too small for that meet by single shingles, as do those nearly as small.
+    """
+    size = np.diff(first)
+    order = np.lexsort((counts[(values >> _COUNTER).astype(np.int64)], np.repeat(np.arange(len(size)), size)))
+    values = values[order]
+    least = run * (100 + percent) / (2 * (100 - (100 - percent) * run)) if run > 1 else 0
+    parts, texts = [], []
+    for n, some in ((1, size < (least * 100 / percent if run > 1 else np.inf)), (run, size >= least))[:1 if run == 1 else 2]:
+        length = np.minimum(n * (100 - percent) * size // 100 + n, size) - n + 1
+        which, at = ranges(first[:-1], np.where(some, np.maximum(length, 0), 0))
+        hashes = values[at]
+        for next in range(1, n):
+            hashes = mix(hashes + values[at + next])
+        parts.append(hashes)
+        texts.append(which)
+    texts = np.concatenate(texts)
+    return np.concatenate(parts)[np.argsort(texts, kind="stable")], np.bincount(texts, minlength=len(size))
 
 
-def _mark(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _mark(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, counts: np.ndarray, run: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.schema.names
         text = batch.column(names.index("text"))
@@ -62,8 +115,7 @@ def _mark(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iter
             size = np.diff(first)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(7)))])
             same = mix(total[first[1:]] - total[first[:-1]] + size.astype(np.uint64))
-            length = np.minimum(size - _overlap(size, percent) + _matches(size), size)
-            prefix = values[ranges(first[:-1], length)[1]]
+            prefix, length = _prefixes(values, first, counts, percent, run)
             offsets = np.concatenate([[0], np.cumsum(length)])
             columns = dict(zip(names, batch.slice(low, high - low).columns)) | {
                 "n_shingles": pa.array(size, pa.int64()), "_set": pa.array(same.view(np.int64)),
@@ -122,23 +174,57 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return component
 
 
-def _candidates(classes: DataFrame, sizes: DataFrame, percent: int, n_tokens: int) -> DataFrame:
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link sorted rows with the same ``_token`` to the first of them.
+
+    The first and the last token of a task may go on in the next one, so their first rows are returned with them.
+    """
+    token, hub, edge = None, None, []
+    for batch in filter(len, batches):
+        tokens, rows = batch.column("_token").to_numpy(), batch.column("_row").to_numpy()
+        start = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+        first = np.repeat(rows[start], np.diff(np.append(start, len(rows))))
+        if token is None:
+            edge.append((int(rows[0]), int(tokens[0])))
+        elif tokens[0] == token:
+            first[:start[1] if len(start) > 1 else None] = hub
+        token, hub = tokens[-1], first[-1]
+        linked = np.flatnonzero(first != rows)
+        yield pa.RecordBatch.from_arrays([pa.array(rows[linked]), pa.array(first[linked]), pa.nulls(len(linked), pa.int64())], names=["a", "b", "token"])
+    if token is not None:
+        edge.append((int(hub), int(token)))
+        yield pa.RecordBatch.from_arrays([pa.array([e[0] for e in edge]), pa.nulls(2, pa.int64()), pa.array([e[1] for e in edge])], names=["a", "b", "token"])
+
+
+def _meeting(prefixes: DataFrame) -> DataFrame:
+    """``node, component``: texts whose prefixes share a hash, directly or over others, are in one component.
+
+    Hashes are sorted with their texts, so one that very many texts hold is spread over several tasks.
+    """
+    tokens = prefixes.select("_row", F.explode("_prefix").alias("_token"))
+    found = saved(tokens.repartitionByRange("_token", "_row").sortWithinPartitions("_token", "_row").mapInArrow(_stars, "a long, b long, token long"), "candidates")
+    ends = found.where("token is not null").select("a", "token")
+    across = ends.join(ends.groupBy("token").agg(F.min("a").alias("b")), "token").select("a", "b")
+    return connected(found.where("token is null").select("a", "b").union(across))
+
+
+def _candidates(rows: DataFrame, sets: DataFrame, shingle: int, percent: int, counts: np.ndarray) -> DataFrame:
     """``node, component``: texts that may be linked, directly or over others, are in one component.
 
-    Only shingles that several prefixes hold can link. A text with fewer of them than the matches asked for is alone.
-    Of the others' shared shingles, the rarest are enough: all but one less than the matches. ``sizes`` has the
-    ``n_shingles`` of each ``_row``, and all prefixes together hold ``n_tokens`` shingles at most.
+    Short prefixes come first. Texts whose component would cost much to compare get a longer prefix, of which they
+    have to share more shingles in a row, and so on as far as the similarity asked for allows.
     """
-    tokens = classes.select("_row", F.explode("_prefix").alias("_token"))
-    shared = with_totals(tokens, "_token", "_row", n_tokens, F.count("*").alias("_n")).where("_n > 1")
-    need = 1 + F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 20)
-    kept = (shared.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_n", "_token"))).alias("_shared"))
-            .join(sizes.select("_row", need.cast("int").alias("_need")), "_row").where("size(_shared) >= _need")
-            .select("_row", F.explode(F.slice("_shared", 1, F.size("_shared") - F.col("_need") + 1)).alias("_s"))
-            .select("_row", F.col("_s._token").alias("_token")))
-    kept = saved(kept, "candidates")
-    hubs = with_totals(kept, "_token", "_row", kept.count(), F.min("_row").alias("b"), F.count("*").alias("n"))
-    return connected(hubs.where("n > 1").select(F.col("_row").alias("a"), "b"))
+    run, done = 1, []
+    groups = saved(_meeting(rows.select("_row", "_prefix").join(sets.select("_row"), "_row")), "groups")
+    while 2 * run * (100 - percent) < 100:
+        large = groups.groupBy("component").count().where(F.col("count") > BLOCK_TEXTS // 4)
+        if large.isEmpty():
+            break
+        run *= 2
+        done.append(groups.join(large, "component", "left_anti"))
+        longer = rows.mapInArrow(lambda batches: _mark(batches, shingle, percent, counts, run), rows.schema).select("_row", "_prefix")
+        groups = saved(_meeting(longer.join(groups.join(large, "component", "left_semi").select(F.col("node").alias("_row")), "_row")), "groups")
+    return reduce(DataFrame.unionByName, done, groups)
 
 
 def join_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -148,22 +234,22 @@ def join_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     a Jaccard similarity of at least ``percent`` / 100. ``component_id`` is the smallest ``doc_id`` that links lead
     to, and ``is_first`` is true for one document of each component, that with the smallest id.
 
-    Texts with equal shingles count as one until the end, so exact copies cost nothing. Prefix shingles bring texts
-    that may be linked into a group, and each group is compared with prefixes that adapt to its contents. No pair is
-    ever written down. Null, empty and blank texts have no shingles and are alone. Ids may repeat; rows without id
-    come after all others, and a component of such rows has a null ``component_id``.
+    Texts with equal shingles count as one until the end, so exact copies cost nothing. Prefixes of rare shingles bring
+    texts that may be linked into a group, and each group is compared with prefixes that adapt to its contents. No pair
+    is ever written down. Null, empty and blank texts have no shingles and are alone. Ids may repeat; rows without id
+    come after all others, and a component of such rows has a null ``component_id``. A task's memory grows with the
+    longest text, by some 25 times its size.
     """
     docs = without(docs, "n_shingles", "component_id", "is_first")
+    counts = estimate_frequencies(docs.select(F.col("text").cast("string").alias("text")), shingle)
     rows = docs.withColumns({"text": F.col("text").cast("string"), "_row": F.monotonically_increasing_id(), "n_shingles": F.lit(0).cast("long"),
                              "_set": F.lit(0).cast("long"), "_prefix": F.array().cast("array<long>")})
-    rows = saved(rows.mapInArrow(lambda batches: _mark(batches, shingle, percent), rows.schema), "shingles")
+    rows = saved(rows.mapInArrow(lambda batches: _mark(batches, shingle, percent, counts, 1), rows.schema), "shingles")
     # texts without shingles are equal to nothing
     rows = rows.withColumn("_set", F.when(F.col("n_shingles") == 0, F.col("_row")).otherwise(F.col("_set")))
     first = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
     sets = rows.groupBy("_set", "n_shingles").agg(F.min(first).alias("_first"), F.min("_row").alias("_row"))
-    classes = rows.select("_row", "_prefix").join(sets.select("_row"), "_row")
-    n_tokens = rows.agg(F.sum(F.size("_prefix"))).first()[0] or 0
-    groups = saved(_candidates(classes, rows.select("_row", "n_shingles"), percent, n_tokens), "groups")
+    groups = _candidates(rows, sets, shingle, percent, counts)
     links = _compare(rows, groups, shingle, percent)
     classes = sets.join(links, sets["_row"] == links["node"], "left").withColumn("_root", F.coalesce("component", "_row"))
     found = (with_totals(classes.select("_set", "n_shingles", "_root", "_first"), "_root", "_set", rows.count(), F.min("_first").alias("_best"))
