@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,19 +58,19 @@ def _count(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Recor
         text = batch.column("text")
         for low, high in slices(text):
             total += np.bincount((_shingles(text.slice(low, high - low), shingle)[0] >> _COUNTER).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-    parts = np.minimum(total, 65_535).astype(np.uint16).reshape(-1, SEGMENT)
+    parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, SEGMENT)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([part.tobytes() for part in parts])], names=["segment", "counts"])
 
 
 def _add(table: pa.Table) -> pa.Table:
     total = np.zeros(SEGMENT, dtype=np.int64)
     for part in table["counts"]:
-        total += np.frombuffer(part.as_buffer(), np.uint16)
+        total += np.frombuffer(part.as_buffer(), np.uint8)
     return pa.table({"segment": table["segment"][:1], "counts": pa.array([np.minimum(total, (1 << 32) - 1).astype(np.uint32).tobytes()])})
 
 
 def estimate_frequencies(texts: DataFrame, shingle: int) -> np.ndarray:
-    """How often shingles occur in all of ``text``, by counter: never less than the true number.
+    """How often shingles occur in all of ``text``, by counter; a task adds 255 to each at most.
 
     The estimate only puts shingles in an order, rare ones first. Results don't depend on how good it is.
     """
@@ -189,8 +188,8 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         elif tokens[0] == token:
             first[:start[1] if len(start) > 1 else None] = hub
         token, hub = tokens[-1], first[-1]
-        linked = np.flatnonzero(first != rows)
-        yield pa.RecordBatch.from_arrays([pa.array(rows[linked]), pa.array(first[linked]), pa.nulls(len(linked), pa.int64())], names=["a", "b", "token"])
+        linked = np.unique(np.stack([rows, first])[:, first != rows], axis=1)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, linked), pa.nulls(linked.shape[1], pa.int64())], names=["a", "b", "token"])
     if token is not None:
         edge.append((int(hub), int(token)))
         yield pa.RecordBatch.from_arrays([pa.array([e[0] for e in edge]), pa.nulls(2, pa.int64()), pa.array([e[1] for e in edge])], names=["a", "b", "token"])
@@ -208,25 +207,6 @@ def _meeting(prefixes: DataFrame) -> DataFrame:
     return connected(found.where("token is null").select("a", "b").union(across))
 
 
-def _candidates(rows: DataFrame, sets: DataFrame, shingle: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """``node, component``: texts that may be linked, directly or over others, are in one component.
-
-    Short prefixes come first. Texts whose component would cost much to compare get a longer prefix, of which they
-    have to share more shingles in a row, and so on as far as the similarity asked for allows.
-    """
-    run, done = 1, []
-    groups = saved(_meeting(rows.select("_row", "_prefix").join(sets.select("_row"), "_row")), "groups")
-    while 2 * run * (100 - percent) < 100:
-        large = groups.groupBy("component").count().where(F.col("count") > BLOCK_TEXTS // 4)
-        if large.isEmpty():
-            break
-        run *= 2
-        done.append(groups.join(large, "component", "left_anti"))
-        longer = rows.mapInArrow(lambda batches: _mark(batches, shingle, percent, counts, run), rows.schema).select("_row", "_prefix")
-        groups = saved(_meeting(longer.join(groups.join(large, "component", "left_semi").select(F.col("node").alias("_row")), "_row")), "groups")
-    return reduce(DataFrame.unionByName, done, groups)
-
-
 def join_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``is_first`` to every document.
 
@@ -241,15 +221,17 @@ def join_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     longest text, by some 25 times its size.
     """
     docs = without(docs, "n_shingles", "component_id", "is_first")
+    # pairs of shingles keep chance meetings rare in any corpus; below this similarity no pair is sure to be shared
+    run = 2 if 2 * (100 - percent) < 100 else 1
     counts = estimate_frequencies(docs.select(F.col("text").cast("string").alias("text")), shingle)
     rows = docs.withColumns({"text": F.col("text").cast("string"), "_row": F.monotonically_increasing_id(), "n_shingles": F.lit(0).cast("long"),
                              "_set": F.lit(0).cast("long"), "_prefix": F.array().cast("array<long>")})
-    rows = saved(rows.mapInArrow(lambda batches: _mark(batches, shingle, percent, counts, 1), rows.schema), "shingles")
+    rows = saved(rows.mapInArrow(lambda batches: _mark(batches, shingle, percent, counts, run), rows.schema), "shingles")
     # texts without shingles are equal to nothing
     rows = rows.withColumn("_set", F.when(F.col("n_shingles") == 0, F.col("_row")).otherwise(F.col("_set")))
     first = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
     sets = rows.groupBy("_set", "n_shingles").agg(F.min(first).alias("_first"), F.min("_row").alias("_row"))
-    groups = _candidates(rows, sets, shingle, percent, counts)
+    groups = saved(_meeting(rows.select("_row", "_prefix")).join(sets.select(F.col("_row").alias("node")), "node"), "groups")
     links = _compare(rows, groups, shingle, percent)
     classes = sets.join(links, sets["_row"] == links["node"], "left").withColumn("_root", F.coalesce("component", "_row"))
     found = (with_totals(classes.select("_set", "n_shingles", "_root", "_first"), "_root", "_set", rows.count(), F.min("_first").alias("_best"))
