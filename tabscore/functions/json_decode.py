@@ -8,7 +8,7 @@ spelt ``id-01`` or ``id_01``. The decoder therefore parses every declared field
 * double: the trimmed text if it is a decimal number; all else, NaN included, becomes null;
 * int/bigint: the same, without its fraction; the exponent form Spark uses when it re-renders a
   bare floating-point number is read as well; values that do not fit the type become null;
-* string: kept as sent; a bare ``NaN`` token becomes null.
+* string: kept as sent, also if it looks like JSON; a bare ``NaN`` token, an object or an array becomes null.
 
 A payload that is not one JSON object (cut off, plain words, an array, a number, empty) decodes
 to all-null fields with ``corrupt`` true. Everything stays in JVM expressions, so decoding fuses
@@ -61,10 +61,23 @@ def raw_field_sql(declared: str) -> str:
     return f"{_RAW}.{_q(declared)}"
 
 
-def convert_sql(text: str, ftype: str) -> str:
-    """SQL converting the text of a JSON value to a declared type; null when it does not convert."""
+def nested_sql(declared: str, value_col: str = "value") -> str:
+    """SQL telling whether a field whose text begins like an object or array is one, or a string that looks so."""
+    alt, value = output_name(declared), f"CAST({_q(value_col)} AS STRING)"
+    is_nested = lambda name: " OR ".join(
+        f"from_json({value}, {_str(f'{_q(name)} {kind}')}).{_q(name)} IS NOT NULL" for kind in ("STRUCT<x: STRING>", "ARRAY<STRING>"))
+    if alt == declared:
+        return f"({is_nested(declared)})"
+    return f"(CASE WHEN {_RAW}.{_q(alt)} IS NOT NULL THEN {is_nested(alt)} ELSE {is_nested(declared)} END)"
+
+
+def convert_sql(text: str, ftype: str, nested: str = "false") -> str:
+    """SQL converting the text of a JSON value to a declared type; null when it does not convert.
+
+    ``nested`` is only asked for strings that begin with a bracket, which are rare.
+    """
     if ftype == "string":
-        return f"CASE WHEN {text} <> '\"NaN\"' THEN {text} END"
+        return f"CASE WHEN {text} = '\"NaN\"' THEN NULL WHEN left({text}, 1) IN ('{{', '[') THEN CASE WHEN NOT {nested} THEN {text} END ELSE {text} END"
     t = f"trim({text})"
     if ftype == "double":
         return f"CASE WHEN {t} RLIKE '{NUMBER}' THEN try_cast({t} AS DOUBLE) END"
@@ -79,20 +92,23 @@ def convert_sql(text: str, ftype: str) -> str:
 
 def parse_messages(df: DataFrame, fields: list[tuple[int, str, str]], value_col: str = "value") -> DataFrame:
     """Add the parsed text struct ``__raw`` and the ``corrupt`` flag to ``df``."""
-    # the payload stands inside another object, so that anything after its own end breaks the parse
-    schema = T.StructType([T.StructField("message", text_schema(fields)), T.StructField("end", T.IntegerType()), T.StructField(_BAD, T.StringType())])
-    wrapped = F.concat(F.lit('{"message":'), F.col(value_col).cast("string"), F.lit(',"end":1}'))
+    # The payload stands alone in a list, so that more than one value is seen, and once more outside it, where a
+    # payload that closes the list itself can't be right as well. That copy is skipped, not converted.
+    schema = T.StructType([T.StructField("list", T.ArrayType(text_schema(fields))), T.StructField("end", T.IntegerType()), T.StructField(_BAD, T.StringType())])
+    text = F.col(value_col).cast("string")
+    wrapped = F.concat(F.lit('{"list":['), text, F.lit('],"again":'), text, F.lit(',"end":1}'))
     whole = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": _BAD, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     parsed = df.withColumn("__whole", whole)
-    bad = F.col("__whole").isNull() | F.col("__whole")[_BAD].isNotNull() | F.col("__whole.message").isNull() | F.col("__whole.end").isNull()
-    return parsed.withColumn(CORRUPT, bad).withColumn(_RAW, F.col("__whole.message")).drop("__whole")
+    one = F.when(F.size("__whole.list") == 1, F.col("__whole.list")[0])
+    bad = F.col("__whole").isNull() | F.col("__whole")[_BAD].isNotNull() | one.isNull() | F.col("__whole.end").isNull()
+    return parsed.withColumn(CORRUPT, bad).withColumn(_RAW, one).drop("__whole")
 
 
-def typed_sql(fields: list[tuple[int, str, str]]) -> list[str]:
+def typed_sql(fields: list[tuple[int, str, str]], value_col: str = "value") -> list[str]:
     """SQL of one typed column per declared field (underscore names), null for corrupt payloads."""
     out = []
     for _, name, ftype in fields:
-        value = convert_sql(raw_field_sql(name), ftype)
+        value = convert_sql(raw_field_sql(name), ftype, nested_sql(name, value_col))
         out.append(f"CAST(CASE WHEN NOT {CORRUPT} THEN {value} END AS {ftype.upper()}) AS {_q(output_name(name))}")
     return out
 
@@ -112,7 +128,7 @@ def decode(df: DataFrame, fields: list[tuple[int, str, str]], keep: list[str] |
     if keep is None:
         keep = [c for c in ("topic", "kafka_partition", "kafka_offset") if c in df.columns]
     parsed = parse_messages(df, fields, value_col)
-    return parsed.selectExpr(*[_q(c) for c in keep], *typed_sql(fields), CORRUPT)
+    return parsed.selectExpr(*[_q(c) for c in keep], *typed_sql(fields, value_col), CORRUPT)
 
 
 def field_presence(df: DataFrame, fields: list[tuple[int, str, str]], value_col: str = "value") -> DataFrame:
@@ -127,7 +143,7 @@ def field_presence(df: DataFrame, fields: list[tuple[int, str, str]], value_col:
     for pos, name, ftype in fields:
         text = raw_field_sql(name)
         entries.append(f"named_struct('field_pos', {int(pos)}, 'field_name', {_str(name)}, 'field_type', {_str(ftype)}, "
-                       f"'p', {text} IS NOT NULL, 'f', {text} IS NOT NULL AND ({convert_sql(text, ftype)}) IS NULL)")
+                       f"'p', {text} IS NOT NULL, 'f', {text} IS NOT NULL AND ({convert_sql(text, ftype, nested_sql(name, value_col))}) IS NULL)")
     long = parsed.selectExpr(f"inline(array({', '.join(entries)}))")
     counted = long.groupBy("field_pos", "field_name", "field_type").agg(
         F.count_if("p").alias("present"), F.count_if("f").alias("failed"))
@@ -142,6 +158,8 @@ def corrupt_reason(value_col: str = "value") -> Column:
     """Why a payload is not one JSON object: ``empty``, ``not_object`` or ``not_json``."""
     text = F.col(value_col).cast("string")
     blank = F.regexp_replace(text, r"\s", "") == ""
+    # the parser stops after the first value; text that goes on breaks this object, ends it early or repeats one of its keys
+    twice = F.concat(F.lit('{"one":'), text, F.lit(',"two":'), text, F.lit(',"end":1}'))
     return (F.when(F.col(value_col).isNull() | blank, F.lit("empty"))
-            .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+            .when(F.try_variant_get(F.try_parse_json(twice), "$.end", "int") == 1, F.lit("not_object"))
             .otherwise(F.lit("not_json")))

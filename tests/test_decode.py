@@ -59,9 +59,21 @@ def test_case_nan_and_nested_values_are_null_not_corrupt(spark):
     assert rows[1]["b"] is None and rows[1]["s"] == " W " and not rows[1]["corrupt"]
 
 
+def test_nested_values_in_string_fields(spark):
+    # made-up payloads: objects and lists are no strings, but strings may look like them
+    rows = _decode_rows(spark, ['{"s":{"b":1}}', '{"s":[1,2]}', '{"s":"{\\"b\\":1}"}', '{"s":"[1,2]"}', '{"s":"[not a list"}', '{"s":[]}', '{"s":{}}'])
+    assert [r["s"] for r in rows] == [None, None, '{"b":1}', "[1,2]", "[not a list", None, None]
+    assert not any(r["corrupt"] for r in rows)
+    df = spark.createDataFrame([(b'{"s":{"b":1}}',), (b'{"s":"{1}"}',), (b'{"s":[1]}',)], "value binary")
+    failed = {r.field_name: (r.present, r.failed) for r in jd.field_presence(df, FIELDS).collect()}
+    assert failed["s"] == (3, 2) and failed["b"] == (0, 0)
+
+
 @pytest.mark.parametrize("payload,reason", [
     ("oops", "not_json"), ('{"a_1":1', "not_json"), ('[{"a_1":1}]', "not_object"), ("12", "not_object"),
-    ("", "empty"), ("   ", "empty")])
+    ("", "empty"), ("   ", "empty"), ("null", "not_object"), ("NaN", "not_json"), ('{"a_1":1},"x":2', "not_json"),
+    ('{"a_1":1},"list":[{"a_1":5}]', "not_json"), ('{"a_1":1},{"a_1":2}', "not_json"), ('{"a_1":1}],"x":[2', "not_json"),
+    ('{"a_1":1} {"b":2}', "not_json"), ('{"a_1":1}}', "not_json")])
 def test_corrupt_payloads(spark, payload, reason):
     df = spark.createDataFrame([(payload.encode(),)], "value binary")
     parsed = jd.parse_messages(df, FIELDS)
