@@ -23,7 +23,8 @@ def build_session(master: str | None = None, app_name: str = "tabscore",
     """Create (or reuse) a session with the settings these jobs rely on.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run time, and splits
-    skewed join partitions. ANSI mode stays on: decoding uses ``try_cast`` throughout.
+    skewed join partitions. ANSI mode stays on: decoding uses ``try_cast`` throughout. Streams keep
+    their state in RocksDB, so that it may outgrow the executors' memory.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "tabscore",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
