@@ -11,7 +11,7 @@ spelt ``id-01`` or ``id_01``. The decoder therefore parses every declared field
 * string: kept as sent, also if it looks like JSON; a bare ``NaN`` token, an object or an array becomes null.
 
 A payload that is not one JSON object (cut off, plain words, an array, a number, empty) decodes
-to all-null fields with ``corrupt`` true. Everything stays in JVM expressions, so decoding fuses
+to all-null fields with ``corrupt`` true; so does one with an object in a string field that repeats a key. Everything stays in JVM expressions, so decoding fuses
 into one stage with the scan and whatever follows (scoring, writing).
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 CORRUPT = "corrupt"
 _RAW = "__raw"
+_KINDS = "__kinds"
 _BAD = "__bad_record"
 #: Decimal text of a number. Other spellings that a cast would take, such as ``12f`` or ``Infinity``, are not numbers here.
 NUMBER = "^[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?$"
@@ -61,14 +62,13 @@ def raw_field_sql(declared: str) -> str:
     return f"{_RAW}.{_q(declared)}"
 
 
-def nested_sql(declared: str, value_col: str = "value") -> str:
-    """SQL telling whether a field whose text begins like an object or array is one, or a string that looks so."""
-    alt, value = output_name(declared), f"CAST({_q(value_col)} AS STRING)"
-    is_nested = lambda name: " OR ".join(
-        f"from_json({value}, {_str(f'{_q(name)} {kind}')}).{_q(name)} IS NOT NULL" for kind in ("STRUCT<x: STRING>", "ARRAY<STRING>"))
+def nested_sql(declared: str) -> str:
+    """SQL telling whether a string field whose text begins like an object or array is one, or a string that looks so."""
+    alt = output_name(declared)
+    kind = lambda name: f"schema_of_variant({_KINDS}.{_q(name)})"
     if alt == declared:
-        return f"({is_nested(declared)})"
-    return f"(CASE WHEN {_RAW}.{_q(alt)} IS NOT NULL THEN {is_nested(alt)} ELSE {is_nested(declared)} END)"
+        return f"({kind(declared)} != 'STRING')"
+    return f"(CASE WHEN {_RAW}.{_q(alt)} IS NOT NULL THEN {kind(alt)} ELSE {kind(declared)} END != 'STRING')"
 
 
 def convert_sql(text: str, ftype: str, nested: str = "false") -> str:
@@ -93,22 +93,23 @@ def convert_sql(text: str, ftype: str, nested: str = "false") -> str:
 def parse_messages(df: DataFrame, fields: list[tuple[int, str, str]], value_col: str = "value") -> DataFrame:
     """Add the parsed text struct ``__raw`` and the ``corrupt`` flag to ``df``."""
     # The payload stands alone in a list, so that more than one value is seen, and once more outside it, where a
-    # payload that closes the list itself can't be right as well. That copy is skipped, not converted.
-    schema = T.StructType([T.StructField("list", T.ArrayType(text_schema(fields))), T.StructField("end", T.IntegerType()), T.StructField(_BAD, T.StringType())])
+    # payload that closes the list itself can't be right as well. That copy also tells strings from objects and arrays.
+    kinds = T.StructType([T.StructField(f.name, T.VariantType()) for f in text_schema([f for f in fields if f[2] == "string"])])
+    schema = T.StructType([T.StructField("list", T.ArrayType(text_schema(fields))), T.StructField("again", kinds), T.StructField("end", T.IntegerType()), T.StructField(_BAD, T.StringType())])
     text = F.col(value_col).cast("string")
     wrapped = F.concat(F.lit('{"list":['), text, F.lit('],"again":'), text, F.lit(',"end":1}'))
     whole = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": _BAD, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     parsed = df.withColumn("__whole", whole)
     one = F.when(F.size("__whole.list") == 1, F.col("__whole.list")[0])
     bad = F.col("__whole").isNull() | F.col("__whole")[_BAD].isNotNull() | one.isNull() | F.col("__whole.end").isNull()
-    return parsed.withColumn(CORRUPT, bad).withColumn(_RAW, one).drop("__whole")
+    return parsed.withColumn(CORRUPT, bad).withColumn(_RAW, one).withColumn(_KINDS, F.col("__whole.again")).drop("__whole")
 
 
-def typed_sql(fields: list[tuple[int, str, str]], value_col: str = "value") -> list[str]:
+def typed_sql(fields: list[tuple[int, str, str]]) -> list[str]:
     """SQL of one typed column per declared field (underscore names), null for corrupt payloads."""
     out = []
     for _, name, ftype in fields:
-        value = convert_sql(raw_field_sql(name), ftype, nested_sql(name, value_col))
+        value = convert_sql(raw_field_sql(name), ftype, nested_sql(name))
         out.append(f"CAST(CASE WHEN NOT {CORRUPT} THEN {value} END AS {ftype.upper()}) AS {_q(output_name(name))}")
     return out
 
@@ -128,7 +129,7 @@ def decode(df: DataFrame, fields: list[tuple[int, str, str]], keep: list[str] |
     if keep is None:
         keep = [c for c in ("topic", "kafka_partition", "kafka_offset") if c in df.columns]
     parsed = parse_messages(df, fields, value_col)
-    return parsed.selectExpr(*[_q(c) for c in keep], *typed_sql(fields, value_col), CORRUPT)
+    return parsed.selectExpr(*[_q(c) for c in keep], *typed_sql(fields), CORRUPT)
 
 
 def field_presence(df: DataFrame, fields: list[tuple[int, str, str]], value_col: str = "value") -> DataFrame:
@@ -143,7 +144,7 @@ def field_presence(df: DataFrame, fields: list[tuple[int, str, str]], value_col:
     for pos, name, ftype in fields:
         text = raw_field_sql(name)
         entries.append(f"named_struct('field_pos', {int(pos)}, 'field_name', {_str(name)}, 'field_type', {_str(ftype)}, "
-                       f"'p', {text} IS NOT NULL, 'f', {text} IS NOT NULL AND ({convert_sql(text, ftype, nested_sql(name, value_col))}) IS NULL)")
+                       f"'p', {text} IS NOT NULL, 'f', {text} IS NOT NULL AND ({convert_sql(text, ftype, nested_sql(name))}) IS NULL)")
     long = parsed.selectExpr(f"inline(array({', '.join(entries)}))")
     counted = long.groupBy("field_pos", "field_name", "field_type").agg(
         F.count_if("p").alias("present"), F.count_if("f").alias("failed"))
