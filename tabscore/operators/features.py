@@ -25,7 +25,7 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,10 @@ def idx_col(c: str) -> str:
     return f"__idx__{c}"
 
 
+def mode_col(c: str) -> str:
+    return f"__mode__{c}"
+
+
 def onehot_col(c: str) -> str:
     return f"__oh__{c}"
 
@@ -181,7 +185,8 @@ class FeatureStats:
         return out
 
 
-def feature_summary(df: DataFrame, label: str, categorical: list[str], numeric: list[str]) -> DataFrame:
+def feature_summary(df: DataFrame, label: str, categorical: list[str], numeric: list[str],
+                    by: str | None = None) -> DataFrame:
     """Everything the pipeline is fitted from, in one pass and one shuffle.
 
     Every row is unpivoted into one entry per feature: categorical values (and the label) as
@@ -189,6 +194,8 @@ def feature_summary(df: DataFrame, label: str, categorical: list[str], numeric:
     category and label frequencies (one group per value) and the numeric moments (one group per
     feature). Partial aggregation before the shuffle leaves at most one row per group per task.
     Result size: vocabulary sizes plus the number of numeric features, independent of rows.
+
+    With ``by``, each value of that column gets its own summary, and ``merge_summaries`` adds any of them up.
     """
     entries = [F.struct(F.lit("label").alias("kind"), F.lit(label).alias("feature_name"),
                         F.col(label).cast("string").alias("category"), F.lit(None).cast("double").alias("x"))]
@@ -198,10 +205,29 @@ def feature_summary(df: DataFrame, label: str, categorical: list[str], numeric:
     entries += [F.struct(F.lit("num").alias("kind"), F.lit(c).alias("feature_name"),
                          F.lit(None).cast("string").alias("category"), as_double(c).alias("x"))
                 for c in numeric]
-    long = unpivot(df, entries).where((F.col("kind") == "num") | F.col("category").isNotNull())
-    return long.groupBy("kind", "feature_name", "category").agg(
+    parts = [by] if by else []
+    long = unpivot(df, entries, keep=parts).where((F.col("kind") == "num") | F.col("category").isNotNull())
+    return long.groupBy(*parts, "kind", "feature_name", "category").agg(
         F.count(F.lit(1)).alias("rows"), F.count("x").alias("n"), F.avg("x").alias("mean_value"),
-        F.var_pop("x").alias("v"), F.kurtosis("x").alias("g"))
+        F.var_pop("x").alias("v"), F.kurtosis("x").alias("g"), *([F.skewness("x").alias("s")] if by else []))
+
+
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """One summary from those of several parts of a table, without reading the table again.
+
+    Central moments of the whole follow from each part's moments and its mean's distance to the common mean.
+    """
+    key = ["kind", "feature_name", "category"]
+    n, v = F.col("n"), F.col("v")
+    d = F.col("mean_value") - F.col("common")
+    third = F.coalesce(F.when(v > 0, F.col("s")), F.lit(0.0)) * F.pow(v, 1.5)
+    fourth = F.coalesce(F.when(v > 0, F.col("g") + 3), F.lit(0.0)) * v * v
+    common = F.try_divide(F.sum(F.col("mean_value") * n).over(Window.partitionBy(*key)), F.sum("n").over(Window.partitionBy(*key)))
+    sums = parts.withColumn("common", common).groupBy(*key).agg(
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.first("common").alias("mean_value"),
+        F.sum(n * (v + d * d)).alias("m2"), F.sum(n * (fourth + 4 * d * third + 6 * d * d * v + d * d * d * d)).alias("m4"))
+    return sums.select(*key, "rows", "n", "mean_value", F.try_divide("m2", "n").alias("v"),
+                       (F.try_divide(n * F.col("m4"), F.col("m2") * F.col("m2")) - 3).alias("g"))
 
 
 def _kurtosis(n: int, g2: float | None) -> float | None:
@@ -218,8 +244,15 @@ def fit_feature_stats(df: DataFrame, manifest: list[str], lower: float = -2.0, u
     code point), labels by descending frequency then text.
     """
     label, cats, nums = split_by_role(df.schema, manifest)
-    bools = [c for c in cats if isinstance(df.schema[c].dataType, T.BooleanType)]
-    rows = feature_summary(df, label, cats, nums).collect()
+    return stats_of_summary(feature_summary(df, label, cats, nums), df.schema, manifest, lower, upper)
+
+
+def stats_of_summary(summary: DataFrame, schema: T.StructType, manifest: list[str], lower: float = -2.0,
+                     upper: float = 2.0) -> FeatureStats:
+    """The pipeline's statistics from a summary of the training rows, which have ``schema``."""
+    label, cats, nums = split_by_role(schema, manifest)
+    bools = [c for c in cats if isinstance(schema[c].dataType, T.BooleanType)]
+    rows = summary.collect()
     counts: dict[str, list[tuple[int, str]]] = {c: [] for c in cats}
     label_counts: list[tuple[int, str]] = []
     num_rows = {}
@@ -264,9 +297,12 @@ def multi_column_indexer(spark: SparkSession, vocabularies: list[list[str]], inp
     return model.setInputCols(input_cols).setOutputCols(output_cols).setHandleInvalid(handle_invalid)
 
 
-def build_feature_pipeline(spark: SparkSession, stats: FeatureStats, input_schema: T.StructType) -> PipelineModel:
+def build_feature_pipeline(spark: SparkSession, stats: FeatureStats, input_schema: T.StructType,
+                           missing_categories: str = "own") -> PipelineModel:
     """Assemble the fitted ``PipelineModel`` from ``stats``.
 
+    A null or unseen category sets no slot; with ``missing_categories="mode"`` it takes the feature's most frequent value.
+
     The numeric preparation (cast to double, mean fill, scaling) is a single SQLTransformer with
     the fitted constants inlined, so it stays inside whole-stage code generation.
     """
@@ -300,6 +336,12 @@ def build_feature_pipeline(spark: SparkSession, stats: FeatureStats, input_schem
             probe = st.transform(probe)
         encoder = OneHotEncoder(inputCols=[idx_col(c) for c in cats], outputCols=[onehot_col(c) for c in cats],
                                 dropLast=True).fit(probe)
+        if missing_categories == "mode":
+            # indexes follow frequency: 0 is the most frequent value, K stands for null and unseen ones
+            filled = [f"CASE WHEN {_q(idx_col(c))} < {len(stats.vocab[c])} THEN {_q(idx_col(c))} ELSE 0D END AS {_q(mode_col(c))}"
+                      for c in cats]
+            stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(filled) + " FROM __THIS__"))
+            encoder = encoder.setInputCols([mode_col(c) for c in cats])
         stages.append(encoder)
     assembled = ([onehot_col(c) for c in cats] + [num_col(c) for c in stats.unselected]
                  + [scaled_col(c) for c in stats.selected])
@@ -324,6 +366,32 @@ def label_values_of(pipeline: PipelineModel) -> list[str]:
     raise ValueError("pipeline has no label indexer")
 
 
+@dataclass
+class SlotBlock:
+    """The vector slots of one feature: the first, their number, and the pipeline column that they are made from."""
+
+    feature_name: str
+    first: int
+    slots: int
+    column: str
+    one_hot: bool
+
+
+def slot_blocks(pipeline: PipelineModel) -> list[SlotBlock]:
+    """Where each feature stands in the vector, read from a fitted or loaded pipeline."""
+    encoded = {}
+    for st in pipeline.stages:
+        if isinstance(st, OneHotEncoderModel):
+            encoded = dict(zip(st.getOutputCols(), zip(st.getInputCols(), st.categorySizes)))
+    assembler = next(st for st in pipeline.stages if isinstance(st, VectorAssembler))
+    blocks, first = [], 0
+    for c in assembler.getInputCols():
+        column, size = encoded.get(c, (c, 2))
+        blocks.append(SlotBlock(c.split("__", 2)[2], first, size - 1, column, c in encoded))
+        first += size - 1
+    return blocks
+
+
 def as_array(col: str = FEATURES) -> F.Column:
     """A vector column as ``array<double>`` (all slots, zeros included)."""
     return vector_to_array(F.col(col), "float64")

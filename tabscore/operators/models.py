@@ -17,14 +17,14 @@ from tabscore.operators.features import FEATURES, LABEL_INDEX
 
 
 def logistic_regression(df: DataFrame, max_iter: int = 10, weight_col: str | None = None,
-                        features: str = FEATURES, label: str = LABEL_INDEX) -> LogisticRegressionModel:
-    """Unpenalised logistic regression with intercept and threshold 0.5.
+                        features: str = FEATURES, label: str = LABEL_INDEX, penalty: float = 0.0) -> LogisticRegressionModel:
+    """Logistic regression with intercept and threshold 0.5; ``penalty`` weighs half the squared coefficients.
 
     With ``weight_col`` a row of weight w counts as w copies; for whole-number weights the loss
     and the standardisation statistics equal those of replicated rows, so oversampling can be
     expressed as weights instead of extra rows.
     """
-    lr = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
+    lr = LogisticRegression(maxIter=max_iter, regParam=penalty, elasticNetParam=0.0, fitIntercept=True,
                             threshold=0.5, featuresCol=features, labelCol=label)
     if weight_col:
         lr = lr.setWeightCol(weight_col)

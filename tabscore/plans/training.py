@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,7 @@ class TrainedModels:
     train_rows: int
     copies: int
     seed: int
+    slot_means_path: str
 
 
 _CACHE: dict = {}
@@ -87,8 +89,11 @@ def train_fraud_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     model_dir = model_dir or fresh_dir(spark, "models")
     pipeline_path = models.save_model(pipeline, f"{model_dir}/pipeline")
     logistic_path = models.save_model(logistic, f"{model_dir}/logistic")
+    slot_means_path = f"{model_dir}/slot_means"
+    vectors.select(Summarizer.mean(F.col(fe.FEATURES)).alias("mean")).write.parquet(slot_means_path)
     return TrainedModels(pipeline, stats, logistic, forest, pipeline_path, logistic_path, vectors,
-                         reliable_checkpoint(vectorise(pipeline, holdout_raw)), genuine + copies * fraud, copies, seed)
+                         reliable_checkpoint(vectorise(pipeline, holdout_raw)), genuine + copies * fraud, copies, seed,
+                         slot_means_path)
 
 
 def trained_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
