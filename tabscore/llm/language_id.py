@@ -17,12 +17,14 @@ from tabscore.llm.words import ALPHANUMERIC, Words, find_words, mix, slices
 
 #: Training texts for each language, at most.
 TEXTS_PER_LANGUAGE = 400
-#: Longest piece, and longest part of a word that is scored at once, in bytes.
-PIECE_BYTES, PART_BYTES = 12, 48
+#: Bytes of a word that are scored at once. The sums over segmentations go on from there to the next bytes.
+STEP_BYTES = 24
+#: In training, pieces of longer words are counted in parts of so many bytes.
+PART_BYTES = 48
 #: A worker forgets its scored words beyond this number.
 KNOWN_WORDS = 1_000_000
-#: Keeps products of many small probabilities in range. It scales all languages alike.
-BYTE_SCALE = 30.0
+#: Keeps products of many small probabilities in range, for pieces up to the length below. It scales all languages alike.
+BYTE_SCALE, LONGEST_PIECE = 1e5, 48
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,7 +37,7 @@ def read_pieces(path: str | None = None) -> list[bytes]:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:
         pieces = [base64.b64decode(line.split()[0]) for line in file if line.strip()]
-    pieces = {p for p in pieces if len(p) <= PIECE_BYTES and b" " not in p[1:] and p == p.lower()}
+    pieces = {p for p in pieces if p == p.lower() and ALPHANUMERIC[list(p.removeprefix(b" "))].all()}
     return sorted(pieces | {bytes([b]) for b in range(256)})
 
 
@@ -44,6 +46,9 @@ class PieceTable:
 
     def __init__(self, pieces: list[bytes]):
         self.sizes = np.array([len(p) for p in pieces])
+        self.longest = int(self.sizes.max())
+        if self.longest > LONGEST_PIECE:
+            raise ValueError(f"pieces may have {LONGEST_PIECE} bytes at most")
         values = np.zeros(len(pieces), dtype=np.uint64)
         for size in np.unique(self.sizes).tolist():
             own = np.flatnonzero(self.sizes == size)
@@ -71,23 +76,30 @@ class PieceTable:
         return result
 
     def lattice(self, letters: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """For words of one length (a row each), the piece from each byte to each later one."""
+        """For words of one length (a row each), the piece from each byte to each later one, where any word has one."""
         size, found = letters.shape[1], {}
         for start in range(size):
             value = np.zeros(len(letters), dtype=np.uint64)
-            for end in range(start + 1, min(start + PIECE_BYTES, size) + 1):
+            for end in range(start + 1, min(start + self.longest, size) + 1):
                 value = self.step(value, letters[:, end - 1])
-                found[start, end] = self.find(value)
+                piece = self.find(value)
+                if piece.min() < len(self.values):
+                    found[start, end] = piece
         return found
 
 
-def forward(lattice: dict[tuple[int, int], np.ndarray], chances: np.ndarray, size: int, n: int) -> np.ndarray:
-    """Probability of each prefix of each word in each language, summed over its segmentations."""
+def forward(lattice: dict[tuple[int, int], np.ndarray], chances: np.ndarray, size: int, n: int,
+            before: np.ndarray | None = None) -> np.ndarray:
+    """Probability of each prefix of each word in each language, summed over its segmentations.
+
+    ``before`` holds the first of them where the word's beginning is known already.
+    """
+    known = 1 if before is None else len(before)
     total = np.zeros((size + 1, n, chances.shape[1]))
-    total[0] = 1
-    for end in range(1, size + 1):
-        for start in range(max(0, end - PIECE_BYTES), end):
-            total[end] += total[start] * chances[lattice[start, end]]
+    total[:known] = 1 if before is None else before
+    for (start, end), piece in sorted(lattice.items(), key=lambda entry: entry[0][::-1]):
+        if end >= known:
+            total[end] += total[start] * chances[piece]
     return total
 
 
@@ -95,8 +107,9 @@ def _backward(lattice: dict[tuple[int, int], np.ndarray], chances: np.ndarray, s
     total = np.zeros((size + 1, n, chances.shape[1]))
     total[size] = 1
     for start in range(size - 1, -1, -1):
-        for end in range(start + 1, min(start + PIECE_BYTES, size) + 1):
-            total[start] += total[end] * chances[lattice[start, end]]
+        for end in range(start + 1, size + 1):
+            if (start, end) in lattice:
+                total[start] += total[end] * chances[lattice[start, end]]
     return total
 
 
@@ -161,9 +174,34 @@ class LanguageModel:
             common = (counts.sum(axis=1, keepdims=True) + 0.01) / (counts.sum() + 0.01 * len(counts))
             self.chances[:-1] = (counts + 200 * common) / (counts.sum(axis=0) + 200)
 
+    def _score_long(self, found: Words, chosen: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """Log probabilities of words of any length, with memory for one step of each.
+
+        Each step starts from the sums of the last prefixes, as far back as a piece can reach. They are kept relative to
+        the newest one, whose logarithm is added up.
+        """
+        back, starts = self.table.longest, found.starts[chosen] - 1
+        sizes = found.ends[chosen] - starts
+        result = np.zeros((len(chosen), chances.shape[1]))
+        live = np.arange(len(chosen))
+        before = np.zeros((back + 1, len(chosen), chances.shape[1]))
+        before[back] = 1
+        for done in range(0, int(sizes.max(initial=0)), STEP_BYTES):
+            at = starts[live, None] + np.arange(done - back, done + STEP_BYTES)
+            letters = found.data[at.clip(0, len(found.data) - 1)]
+            if done <= back:
+                letters[:, back - done] = 0x20
+            total = forward(self.table.lattice(letters), chances, back + STEP_BYTES, len(live), before)
+            upto = np.minimum(sizes[live] - done, STEP_BYTES)
+            result[live] += np.log(total[back + upto, np.arange(len(live))])
+            more = sizes[live] > done + STEP_BYTES
+            live, before = live[more], total[STEP_BYTES:, more]
+            before = before / before[-1]
+        return result
+
     def score(self, column: pa.Array) -> np.ndarray:
         """Log probability of each text in each language, up to a constant for each text."""
-        found = _parts(find_words(column, ALPHANUMERIC, lower=True))
+        found = find_words(column, ALPHANUMERIC, lower=True)
         values, at, which = np.unique(found.hashes(), return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
@@ -173,9 +211,14 @@ class LanguageModel:
         new = np.flatnonzero(rows < 0)
         if len(new):
             chances, scores = self.chances * self.scale, np.zeros((len(new), len(self.languages)))
-            for own, letters in _by_length(found, at[new]):
+            long = (found.ends - found.starts)[at[new]] >= STEP_BYTES
+            short = np.flatnonzero(~long)
+            for own, letters in _by_length(found, at[new[short]]):
                 size = letters.shape[1]
-                scores[own] = np.log(forward(self.table.lattice(letters), chances, size, len(own))[size])
+                scores[short[own]] = np.log(forward(self.table.lattice(letters), chances, size, len(own))[size])
+            long = np.flatnonzero(long)
+            for own in np.array_split(long, -(-len(long) // 2_000) or 1):
+                scores[own] = self._score_long(found, at[new[own]], chances)
             rows[new] = np.arange(len(self.known), len(self.known) + len(new))
             self.known.update(zip((values[i] for i in new.tolist()), rows[new].tolist()))
             self.scores.frombytes(scores.tobytes())
