@@ -59,3 +59,11 @@ def test_files_version_follows_the_files(spark, tmp_path):
     assert tables.files_version(spark, str(tmp_path), "numbers") == first
     rows.write.mode("append").parquet(path)
     assert tables.files_version(spark, str(tmp_path), "numbers") != first
+
+
+def test_scoring_fits_no_forest(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(training, "_CACHE", {})
+    trained = training.trained_models(spark, sf0001)
+    monkeypatch.setattr(training.models, "random_forest", None)
+    assert scoring.batch_fraud_scoring(spark, sf0001).count() > 0
+    assert "forest" not in vars(trained)
