@@ -112,3 +112,14 @@ def test_impute_mode_fills_nulls_only(spark):
     df = spark.createDataFrame([("x",), (None,), (" ",)], "c string")
     out = [r.c for r in fe.impute_mode(df, {"c": "m"}).collect()]
     assert out == ["x", "m", " "]
+
+
+def test_stored_rows_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(x: int) -> int:
+        seen.add(1)
+        return x
+    grouped = spark.range(40, numPartitions=8).groupBy(F.udf(note, "long")("id").alias("id")).count()
+    assert inputs.stored(grouped).count() == 40
+    assert seen.value == 40
