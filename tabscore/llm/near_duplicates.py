@@ -20,6 +20,8 @@ BLOCK_TEXTS = 2_000
 BROADCAST_BYTES = 16 << 20
 #: Counters for the frequency of shingles, and how many of them are summed in one task. All tasks get 16 MiB of them.
 COUNTERS, SEGMENT = 1 << 22, 1 << 16
+#: Text that a task hashes and sorts at a time. This takes some 50 times as much memory, beside a heap that is full by then.
+SORTED_BYTES = 1 << 19
 _COUNTER = np.uint64(42)
 
 
@@ -56,9 +58,9 @@ def _count(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Recor
     total = np.zeros(COUNTERS, dtype=np.uint32)
     for batch in batches:
         text = batch.column("text")
-        for low, high in slices(text):
-            total += np.bincount((_shingles(text.slice(low, high - low), shingle)[0] >> _COUNTER).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-    parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, SEGMENT)
+        for low, high in slices(text, SORTED_BYTES):
+            np.add.at(total, (_shingles(text.slice(low, high - low), shingle)[0] >> _COUNTER).astype(np.int64), np.uint32(1))
+    parts = np.minimum(total, 255, out=total).astype(np.uint8).reshape(-1, SEGMENT)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([part.tobytes() for part in parts])], names=["segment", "counts"])
 
 
@@ -109,7 +111,7 @@ def _mark(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, counts:
     for batch in batches:
         names = batch.schema.names
         text = batch.column(names.index("text"))
-        for low, high in slices(text):
+        for low, high in slices(text, SORTED_BYTES):
             values, first = _shingles(text.slice(low, high - low), shingle)
             size = np.diff(first)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(7)))])
@@ -264,7 +266,7 @@ def _compare(rows: DataFrame, groups: DataFrame, shingle: int, percent: int) ->
     def compare(table: pa.Table) -> pa.Table:
         row, sets = table["_row"].to_numpy(), []
         text = pa.concat_arrays(table["text"].chunks)
-        for low, high in slices(text):
+        for low, high in slices(text, SORTED_BYTES):
             values, first = _shingles(text.slice(low, high - low), shingle)
             sets += np.split(values, first[1:-1])
         component = link(sets, percent)

@@ -71,10 +71,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def _power(base: np.uint64, n: int) -> np.ndarray:
     known = _powers.get(int(base))
     if known is None or len(known) <= n:
-        known = np.full(max(n + 1, 2 * SLICE_BYTES), base, dtype=np.uint64)
+        kept = n < 2 * SLICE_BYTES
+        known = np.full(1 << n.bit_length() if kept else n + 1, base, dtype=np.uint64)
         known[0] = 1
         np.cumprod(known, out=known)
-        if n < 2 * SLICE_BYTES:
+        if kept:
             _powers[int(base)] = known
     return known
 
@@ -86,12 +87,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of ``column`` that hold about ``SLICE_BYTES`` each, in order."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of ``column`` that hold about ``size`` bytes each, in order."""
     offsets = utf8(column)[1]
     start = 0
     while start < len(column):
-        stop = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         stop = min(max(stop, start + 1), len(column))
         yield start, stop
         start = stop

@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabscore.llm import (archives, decontamination, graphs, language_id, near_duplicates, packing, personal_data,
-                          quality, repeated_passages, sharding, tables, url_filter)
+                          quality, repeated_passages, sharding, tables, url_filter, words as word_hashes)
 
 BLANKS = "[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, shard string, _row int"
@@ -171,6 +174,21 @@ def test_near_duplicates(docs, monkeypatch, shingle, percent, block):
     assert sum(r["is_first"] for r in got) == len(set(group))
 
 
+def test_hashing_many_texts_takes_little_memory():
+    draw = random.Random(5)
+    texts = [" ".join(str(draw.randrange(10**5)) for _ in range(1_000)) for _ in range(1_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    rows = pa.RecordBatch.from_pydict({"text": texts} | {name: [None] * len(texts) for name in ("n_shingles", "_set", "_prefix")})
+    counts = np.ones(near_duplicates.COUNTERS, np.uint32)
+    for run in (lambda: near_duplicates._count(iter([batch]), 5), lambda: near_duplicates._mark(iter([rows]), 5, 80, counts, 2)):
+        word_hashes._powers.clear()
+        tracemalloc.start()
+        assert sum(len(found) for found in run()) > 0
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 80e6
+
+
 def test_totals_reach_every_row_of_a_hot_key(spark):
     rows = spark.range(36_000).selectExpr("if(id < 25000, -1, id % 50) AS key", "id")
     found = tables.with_totals(rows, "key", "id", 36_000, F.count("*").alias("n"), F.max("id").alias("last"))
